@@ -168,14 +168,20 @@ def corpus_noise_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def corpus_prepare_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered split of the labelled texts, vocabulary fitted on the training part, and 50-id
-    sequences for every labelled text; writes the vocabulary and sequence tables."""
-    base = new_output_dir(spark, "corpus_prepare_sequences")
+def prepare_sequences(spark: SparkSession, data_dir: str, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(split, vocabulary, sequences)``: the tokenised ordered split, the vocabulary fitted on its
+    training part and the 50-id sequences of every labelled text. The vocabulary and sequences are
+    written below ``base`` and returned read back from there."""
     split = labelled_split(spark, data_dir)
     vocab = write_parquet(X.build_vocabulary(split.where(F.col("split") == "train"), VOCAB_SIZE, KEY), f"{base}/vocabulary")
     seqs = X.encode_sequences(split, vocab, MAX_LENGTH, KEY, keep=("split", "label"))
-    return write_parquet(seqs.select(KEY, "split", "ids", "label"), f"{base}/sequences")
+    return split, vocab, write_parquet(seqs.select(KEY, "split", "ids", "label"), f"{base}/sequences")
+
+
+def corpus_prepare_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered split of the labelled texts, vocabulary fitted on the training part, and 50-id
+    sequences for every labelled text; writes the vocabulary and sequence tables."""
+    return prepare_sequences(spark, data_dir, new_output_dir(spark, "corpus_prepare_sequences"))[2]
 
 
 def corpus_noisy_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,10 +90,9 @@ def images_minmax_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("image_id", A.minmax_array("pixels").alias("rescaled"))
 
 
-def image_prepare_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_tensors(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     """Validate images, write the quarantine, the training channel statistics and the
-    standardised tensors with one-hot labels; return the tensor table."""
-    base = new_output_dir(spark, "image_prepare_tensors")
+    standardised tensors with one-hot labels below ``base``; return the tensor table."""
     valid, bad = I.split_valid(load_images(spark, data_dir), HEIGHT, WIDTH, CHANNELS)
     bad.write.parquet(f"{base}/quarantine")
     stats = write_parquet(I.channel_stats(valid.where(F.col("split") == "train"), CHANNELS), f"{base}/channel_stats")
@@ -106,3 +105,9 @@ def image_prepare_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
         A.one_hot_label("label", NUM_CLASSES).alias("label_onehot"),
     )
     return write_parquet(tensors, f"{base}/tensors")
+
+
+def image_prepare_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate images, write the quarantine, the training channel statistics and the
+    standardised tensors with one-hot labels; return the tensor table."""
+    return prepare_tensors(spark, data_dir, new_output_dir(spark, "image_prepare_tensors"))
