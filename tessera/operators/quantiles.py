@@ -1,8 +1,12 @@
-"""Exact quantiles by rank, computed without holding a group's values in one task.
+"""Exact quantiles per group.
 
-The values are numbered in (group, value) order with :func:`row_index`, each group's count and
-first position give the ranks each quantile needs, and only the rows at those ranks are fetched.
-Work is one distributed sort; no task ever keeps a whole group.
+Two plans give the same numbers. When the column has a bounded number of distinct
+(group, value) pairs (ages, counts, prices on a grid), Spark's exact ``percentile`` aggregate is
+used: its buffer is a value-to-count map, partially aggregated in every task, so a hot group costs
+one small map per task however many rows it holds. Beyond the bound (continuous values), the
+values are numbered in (group, value) order with :func:`row_index`, each group's count and first
+position give the ranks each quantile needs, and only the rows at those ranks are fetched: one
+distributed sort, and no task ever keeps a whole group.
 """
 
 from __future__ import annotations
@@ -16,11 +20,16 @@ from tessera.operators.indexing import row_index
 from tessera.operators.joins import small_side
 
 
+# Distinct (group, value) pairs up to which the map-based percentile aggregate is used.
+MAP_PLAN_MAX_DISTINCT = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
     probs: Sequence[float] = (0.5,),
+    max_distinct: int = MAP_PLAN_MAX_DISTINCT,
 ) -> DataFrame:
     """Interpolated quantiles of the non-null ``value`` per ``by`` group.
 
@@ -31,6 +40,22 @@ def exact_quantiles(
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # HyperLogLog estimate (5% error), compared with half the bound to leave room for that error.
+    pairs = vals.agg(F.approx_count_distinct(F.struct(*by, "_v"), 0.05).alias("d")).first()["d"]
+    if pairs <= max_distinct // 2:
+        return _map_quantiles(vals, by, probs)
+    return _rank_quantiles(vals, by, probs)
+
+
+def _map_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float]) -> DataFrame:
+    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
+    per = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", prob_arr).alias("_q"))
+    return per.select(*by, F.arrays_zip(prob_arr.alias("prob"), F.col("_q").alias("quantile")).alias("_z"), "n").select(
+        *by, F.explode("_z").alias("_z"), "n"
+    ).select(*by, F.col("_z.prob").alias("prob"), "n", F.col("_z.quantile").alias("quantile"))
+
+
+def _rank_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float]) -> DataFrame:
     indexed = row_index(vals, [*by, "_v"], name="_idx")
     stats = indexed.groupBy(*by).agg(F.min("_idx").alias("_start"), F.count("*").alias("n"))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
@@ -50,6 +75,6 @@ def exact_quantiles(
     return wanted.join(lo, "_lo").join(hi, "_hi").select(*by, "prob", "n", q.alias("quantile"))
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), max_distinct: int = MAP_PLAN_MAX_DISTINCT) -> DataFrame:
     """Exact median per group; with an even count the mean of the two middle values."""
-    return exact_quantiles(df, value, by, (0.5,)).select(*by, "n", F.col("quantile").alias("median"))
+    return exact_quantiles(df, value, by, (0.5,), max_distinct).select(*by, "n", F.col("quantile").alias("median"))

@@ -285,3 +285,24 @@ def test_token_pattern_handles_odd_text(spark):
     assert got[3] == ["hi", "!", "!", "there", ".", ".", "."]
     assert got[4] == ["ñandú", "42_x"]
     assert re.compile(r"\s").search("".join(got[3])) is None
+
+
+def test_both_quantile_plans_agree_with_numpy(spark):
+    from tessera.operators.quantiles import exact_quantiles
+
+    # Built rows: a hot group with repeated values, a one-value group, an all-null group and
+    # a null group key.
+    rng = np.random.default_rng(7)
+    rows = [("hot", float(v)) for v in rng.integers(0, 40, 5000)] + [("one", 3.5), ("none", None), (None, 2.0), (None, 9.0)]
+    rows += [("even", 1.0), ("even", 2.0), ("even", 10.0), ("even", 11.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = (0.25, 0.5, 0.75)
+    by_map = exact_quantiles(df, "v", ["g"], probs).toPandas()
+    by_rank = exact_quantiles(df, "v", ["g"], probs, max_distinct=0).toPandas()
+    assert_same_rows(by_map, by_rank)
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna(subset=["v"])
+    for r in by_map.itertuples():
+        vals = pdf[pdf.g.isna()].v if r.g is None else pdf[pdf.g == r.g].v
+        assert r.n == len(vals)
+        assert abs(r.quantile - np.quantile(vals.to_numpy(), r.prob)) < 1e-9
+    assert "none" not in set(by_map.g)
