@@ -22,6 +22,12 @@ def _lit_array(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``. A per-row statistic used inside
+    an element-wise lambda would otherwise be recomputed for every element (quadratic work)."""
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
+
+
 def predict_class(scores: str | Column) -> Column:
     """0-based index of the largest score, the lowest index on a tie; null for null or empty arrays."""
     s = _col(scores)
@@ -35,17 +41,20 @@ def max_score(scores: str | Column) -> Column:
 def log_sum_exp(scores: str | Column) -> Column:
     """``log(sum(exp(s)))`` computed without overflow by shifting by the largest score."""
     s = _col(scores)
-    m = F.array_max(s)
-    total = F.aggregate(s, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - m))
-    return m + F.log(total)
+    return _let(
+        F.array_max(s).cast("double"),
+        lambda m: m + F.log(F.aggregate(s, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - m))),
+    )
 
 
 def softmax(scores: str | Column) -> Column:
     """Scores to class probabilities, shifted by the largest score for stability."""
     s = _col(scores)
-    m = F.array_max(s)
-    total = F.aggregate(s, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - m))
-    return F.transform(s, lambda x: F.exp(x - m) / total)
+    shifted = _let(F.array_max(s).cast("double"), lambda m: F.transform(s, lambda x: F.exp(x - m)))
+    return _let(
+        shifted,
+        lambda e: _let(F.aggregate(e, F.lit(0.0).cast("double"), lambda a, y: a + y), lambda t: F.transform(e, lambda x: x / t)),
+    )
 
 
 def cross_entropy_from_logits(scores: str | Column, label: str | Column) -> Column:
@@ -125,7 +134,10 @@ def chw_to_hwc(pixels: str | Column, height: int, width: int, channels: int) ->
 def minmax_array(values: str | Column) -> Column:
     """Rescale an array to [0, 1] by its own range; a constant array gives zeros."""
     v = _col(values)
-    lo = F.array_min(v).cast("double")
-    hi = F.array_max(v).cast("double")
-    span = hi - lo
-    return F.transform(v, lambda x: F.when(span > 0, (x - lo) / span).otherwise(F.lit(0.0)))
+    bounds = F.struct(F.array_min(v).cast("double").alias("lo"), F.array_max(v).cast("double").alias("hi"))
+
+    def rescale(b):
+        span = b["hi"] - b["lo"]
+        return F.transform(v, lambda x: F.when(span > 0, (x - b["lo"]) / span).otherwise(F.lit(0.0)))
+
+    return _let(bounds, rescale)
