@@ -146,11 +146,18 @@ def check_sex_values(df: DataFrame, allowed=tuple(SEX_MAP)) -> None:
         raise ValueError(f"Sex value outside the encoding map: {bad[0]['Sex']!r}")
 
 
-def preprocess(cur: DataFrame, prof: TabularProfile) -> DataFrame:
-    """Impute, derive, encode and standardise current passengers into a model-ready table."""
+def preprocess(cur: DataFrame, prof: TabularProfile, stage_dir: str | None = None) -> DataFrame:
+    """Impute, derive, encode and standardise current passengers into a model-ready table.
+
+    Every encoder and the scaler fit a statistic on the imputed, derived table. With ``stage_dir``
+    that table is written there once, so each fit is one column-pruned scan of it instead of a
+    recomputation of the merge and the imputation joins (and lineage is cut at that point).
+    """
     df = impute_age(cur)
     df = impute_embarked(df, prof.mode_ties)
     df = with_derived(df, prof)
+    if stage_dir is not None:
+        df = write_parquet(df, f"{stage_dir}/derived")
     if prof.sex_encoding == "map":
         check_sex_values(df)
         df = df.withColumn("Sex_encoded", C.map_encode("Sex", SEX_MAP))
@@ -273,7 +280,7 @@ def passengers_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_scaled_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample std of the library profile's standardised columns, rounded to 6 places."""
-    table = preprocess(load_current(spark, data_dir), LIBRARY)
+    table = run_preprocess(spark, data_dir, LIBRARY, new_output_dir(spark, "passengers_scaled_moments"))
     stats = table.agg(*[F.avg(c).alias(f"{c}__m") for c in SCALED], *[F.stddev_samp(c).alias(f"{c}__s") for c in SCALED])
     rows = stats.select(
         F.explode(
@@ -324,16 +331,23 @@ def passengers_derived_features(spark: SparkSession, data_dir: str) -> DataFrame
     return with_derived(load_current(spark, data_dir), NATIVE).select(KEY, "HasCabin", "FamilySize", "IsAlone", "Title", "Deck")
 
 
+def run_preprocess(spark: SparkSession, data_dir: str, prof: TabularProfile, base: str) -> DataFrame:
+    """Merge the manifest into the current table once (written below ``base``), then preprocess it
+    with ``prof``, staging the derived table below ``base`` too."""
+    cur = write_parquet(load_current(spark, data_dir), f"{base}/current")
+    return preprocess(cur, prof, f"{base}/stages")
+
+
 def passengers_preprocess_native(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-rule profile: model-ready table written as a header CSV folder, returned read back."""
-    table = preprocess(load_current(spark, data_dir), NATIVE)
-    return write_model_table(table, new_output_dir(spark, "passengers_preprocess_native"))
+    base = new_output_dir(spark, "passengers_preprocess_native")
+    return write_model_table(run_preprocess(spark, data_dir, NATIVE, base), f"{base}/model_ready")
 
 
 def passengers_preprocess_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library-style profile: fixed list of at most 25 columns, written as a header CSV folder."""
-    table = preprocess(load_current(spark, data_dir), LIBRARY)
-    return write_model_table(table, new_output_dir(spark, "passengers_preprocess_library"))
+    base = new_output_dir(spark, "passengers_preprocess_library")
+    return write_model_table(run_preprocess(spark, data_dir, LIBRARY, base), f"{base}/model_ready")
 
 
 def passengers_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
