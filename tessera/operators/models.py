@@ -81,14 +81,20 @@ def mlp_predict_fn(model: MultilayerPerceptronClassificationModel) -> Callable[[
             offset += n_out
             mats.append((w, b))
 
-        def predict(x: np.ndarray) -> np.ndarray:
-            h = x.astype(np.float64)
+        def forward(row: np.ndarray) -> np.ndarray:
+            h = row
             for i, (w, b) in enumerate(mats):
-                h = h @ w.T + b
+                h = w @ h + b
                 if i < len(mats) - 1:
                     h = 1.0 / (1.0 + np.exp(-h))
             return h
 
+        def predict(x: np.ndarray) -> np.ndarray:
+            # One matrix-vector product chain per row: a matrix-matrix product would sum in an
+            # order that depends on the batch size, and scores must not.
+            x = x.astype(np.float64)
+            return np.stack([forward(row) for row in x]) if len(x) else np.zeros((0, layers[-1]))
+
         return predict
 
     return make
