@@ -51,3 +51,17 @@ def final_metrics(epochs: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "model", "backend", "task", "epochs", "last_epoch", "final_accuracy",
         (F.col("last_epoch") == F.col("epochs")).alias("completed"),
     )
+
+
+def best_metrics(epochs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: the best evaluation accuracy, the earliest epoch reaching it, the last-epoch
+    accuracy and the gap between them (how much a last-epoch report understates the run)."""
+    info = small_side(runs.select("run_id", "model", "backend", "task"))
+    evals = epochs.join(info, "run_id").where(F.col("split") == evaluation_split(F.col("task")))
+    per = evals.groupBy("run_id", "model", "backend", "task").agg(
+        F.max("accuracy").alias("best_accuracy"),
+        F.min_by("epoch", F.struct(-F.col("accuracy"), F.col("epoch"))).alias("best_epoch"),
+        F.max_by("accuracy", "epoch").alias("final_accuracy"),
+        F.max("epoch").alias("last_epoch"),
+    )
+    return per.withColumn("gap", F.col("best_accuracy") - F.col("final_accuracy"))

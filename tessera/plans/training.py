@@ -41,6 +41,14 @@ def final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_final(spark, data_dir)
 
 
+def best_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-epoch evaluation accuracy and its epoch per run, beside the last-epoch accuracy."""
+    runs = read_table(spark, data_dir, "training_runs")
+    return TL.best_metrics(load_epochs(spark, data_dir), runs).select(
+        "run_id", "model", "backend", "task", "best_epoch", "best_accuracy", "last_epoch", "final_accuracy", "gap"
+    )
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     image = load_final(spark, data_dir).where(F.col("task") == "image")
     return image.groupBy("model", "backend").agg(F.avg("final_accuracy").alias("cell"), F.count(F.lit(1)).alias("runs"))
