@@ -103,13 +103,20 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passengers")
 
 
-def current(raw: DataFrame) -> DataFrame:
-    """Each passenger once: the row with the latest ``loaded_at``."""
+def current(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Each passenger once: the row with the latest ``loaded_at``.
+
+    ``columns`` keeps only those columns (plus the key and the version). Rows equal in key and
+    version are copies, so projecting first gives the same rows, and the scan reads only what the
+    job needs: the merge packs its columns into one struct, which column pruning cannot see into.
+    """
+    if columns is not None:
+        raw = raw.select(KEY, VERSION, *[c for c in columns if c not in (KEY, VERSION)])
     return latest_per_key(raw, KEY, VERSION)
 
 
-def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current(load(spark, data_dir))
+def load_current(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return current(load(spark, data_dir), columns)
 
 
 def with_title(df: DataFrame, missing_title: str | None = None, out: str = "Title") -> DataFrame:
@@ -197,25 +204,25 @@ def passengers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_age_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median age per (Pclass, Sex): the statistic that fills missing ages."""
-    med = impute.group_median(load_current(spark, data_dir), "Age", IMPUTE_BY)
+    med = impute.group_median(load_current(spark, data_dir, ("Pclass", "Sex", "Age")), "Age", IMPUTE_BY)
     return med.select("Pclass", "Sex", F.col("median_Age").alias("median_age"),
                       F.col("values").alias("ages"), F.col("rows").alias("passengers"))
 
 
 def passengers_age_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median age per (Pclass, Sex) for very large inputs (rank error <= n/10000)."""
-    med = impute.group_median(load_current(spark, data_dir), "Age", IMPUTE_BY, exact=False)
+    med = impute.group_median(load_current(spark, data_dir, ("Pclass", "Sex", "Age")), "Age", IMPUTE_BY, exact=False)
     return med.select("Pclass", "Sex", F.col("median_Age").alias("approx_median_age"), F.col("values").alias("ages"))
 
 
 def passengers_impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current passenger's Age with missing values filled from the group median."""
-    return impute_age(load_current(spark, data_dir), flag="imputed").select(KEY, "Age", "imputed")
+    return impute_age(load_current(spark, data_dir, ("Pclass", "Sex", "Age")), flag="imputed").select(KEY, "Age", "imputed")
 
 
 def passengers_embarked_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent port under the first-seen and the smallest-value tie rules."""
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, ("Embarked",))
     counts = impute.value_counts(cur, "Embarked", KEY)
     first = counts.orderBy(F.col("count").desc(), F.col("first_seen").asc()).limit(1)
     small = counts.orderBy(F.col("count").desc(), F.col("Embarked").asc()).limit(1)
@@ -230,12 +237,12 @@ def passengers_embarked_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_impute_embarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current passenger's port with missing values filled by the first-seen mode."""
-    return impute_embarked(load_current(spark, data_dir), flag="imputed").select(KEY, "Embarked", "imputed")
+    return impute_embarked(load_current(spark, data_dir, ("Embarked",)), flag="imputed").select(KEY, "Embarked", "imputed")
 
 
 def passengers_sex_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-encoding table of Sex: sorted-order codes and passengers per value."""
-    codes = encode.label_codes(load_current(spark, data_dir), "Sex")
+    codes = encode.label_codes(load_current(spark, data_dir, ("Sex",)), "Sex")
     return codes.select("Sex", "code", F.col("rows").alias("passengers"))
 
 
@@ -253,7 +260,7 @@ def passengers_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population z-scores of the numeric features after age imputation, nulls skipped in the fit."""
-    df = impute_age(load_current(spark, data_dir))
+    df = impute_age(load_current(spark, data_dir, ("Pclass", "Sex", "Age", "Fare", "SibSp", "Parch")))
     df = df.withColumn("FamilySize", C.sum_columns(["SibSp", "Parch"], 1))
     df = scale.zscore(df, SCALED, missing=scale.SKIP, suffix="_z")
     return df.select(KEY, *[c + "_z" for c in SCALED])
@@ -275,7 +282,7 @@ def passengers_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def passengers_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of the numeric manifest columns."""
     cols = ["PassengerId", "Survived", "Pclass", "Age", "SibSp", "Parch", "Fare"]
-    return profile.describe(load_current(spark, data_dir), cols)
+    return profile.describe(load_current(spark, data_dir, tuple(cols)), cols)
 
 
 def passengers_scaled_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,14 +328,14 @@ def passengers_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_rare_title_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-class passengers with a known age whose title is outside the common list."""
-    df = load_current(spark, data_dir).withColumn("Title", C.extract_title("Name"))
+    df = load_current(spark, data_dir, ("Pclass", "Age", "Name")).withColumn("Title", C.extract_title("Name"))
     kept = df.where((F.col("Pclass") == 1) & F.col("Age").isNotNull() & C.not_in("Title", C.COMMON_TITLES))
     return kept.select(KEY, "Name", "Age", "Title")
 
 
 def passengers_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cabin flag, family size, alone flag, bucketed title and deck per current passenger."""
-    return with_derived(load_current(spark, data_dir), NATIVE).select(KEY, "HasCabin", "FamilySize", "IsAlone", "Title", "Deck")
+    return with_derived(load_current(spark, data_dir, ("SibSp", "Parch", "Cabin", "Name")), NATIVE).select(KEY, "HasCabin", "FamilySize", "IsAlone", "Title", "Deck")
 
 
 def run_preprocess(spark: SparkSession, data_dir: str, prof: TabularProfile, base: str) -> DataFrame:
