@@ -9,7 +9,6 @@ the expected documents, until nearly every one has become 0 or 1.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,8 +20,6 @@ from tessera.llm.staging import stage
 
 #: Documents whose probabilities one task settles together.
 DOCS_PER_GROUP = 50_000
-#: The smallest documents of each group, left open for the landing, where they make up for rounding.
-SPARE = 16
 _EPS = 1e-9
 
 
@@ -73,32 +70,25 @@ def cube_flight(sizes: np.ndarray, p: np.ndarray, rng: np.random.Generator) -> n
     return np.where(p >= 1 - _EPS, 1.0, np.where(p <= _EPS, 0.0, p))
 
 
-def cube_landing(sizes: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """Settle the few open probabilities at once, with the words taken as near to those expected
-    as rounding allows: the largest first, so that the smallest make up for them."""
-    p = p.copy()
-    todo = np.flatnonzero((p > 0) & (p < 1))
-    want = float((p[todo] * sizes[todo]).sum())
-    for i in todo[np.argsort(-sizes[todo], kind="stable")]:
-        take = abs(want - sizes[i]) < abs(want)
-        p[i], want = float(take), want - take * sizes[i]
-    return p
+def balanced_sample(sizes: np.ndarray, p: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Draw documents with probabilities ``p`` so that the words taken come near those expected.
 
-
-def _settle(docs: DataFrame, seed: int, land: bool) -> DataFrame:
-    """Run the flight phase in every group ``(s, g)`` of documents, and land what is left if asked."""
-
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], ignore_index=True)
-        sizes, p = rows["size"].to_numpy(), rows["p"].to_numpy(copy=True)
-        rng = np.random.default_rng(zlib.crc32(repr((seed, *map(int, key))).encode()))
-        flying = np.flatnonzero(sizes > 0)[SPARE:]
-        flying = flying[rng.permutation(len(flying))]
-        p[flying] = cube_flight(sizes[flying], p[flying], rng)
-        rows["p"] = cube_landing(sizes, p) if land else p
-        return rows
-
-    return docs.groupBy("s", "g").applyInPandas(run, docs.schema)
+    Flights run over documents of similar size, the longest first. What a flight leaves open is
+    landed by chance, and the words this gains or loses are made up for by the next, shorter
+    documents. So the last landing is one of the shortest documents alone.
+    """
+    taken = np.zeros(len(p), bool)
+    scale = np.frexp(sizes)[1]
+    owed = 0.0
+    for k in np.unique(scale[sizes > 0])[::-1]:
+        group = rng.permutation(np.flatnonzero(scale == k))
+        size = sizes[group].astype(float)
+        owed += float((p[group] * size).sum())
+        shift = (owed - float((p[group] * size).sum())) / size.sum()
+        flown = cube_flight(size, np.clip(p[group] + shift, 0, 1), rng)
+        taken[group] = rng.random(len(group)) < flown
+        owed -= float(size[taken[group]].sum())
+    return taken
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 42,
@@ -110,8 +100,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     (``copies`` times ``size``). A document without words is never taken. Reruns give the same mix.
 
     Documents are settled in groups of about ``DOCS_PER_GROUP`` by a hash of their id, so that a
-    source with a third of all rows is spread over many tasks. A group leaves a few open; these meet
-    in a second, far smaller flight per source, which ends in the landing.
+    source with a third of all rows is spread over many tasks. Each group misses its share of the
+    target by about one short document.
     """
     sized = stage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                               word_count(F.col(text_col)).alias("size")), "sizes")
@@ -126,14 +116,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     copies = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("whole", F.floor(copies + _EPS)).withColumn("p", F.greatest(copies - F.col("whole"), F.lit(0.0)))
     rows = rows.withColumn("g", F.pmod(F.xxhash64("doc_id"), F.col("groups")))
-    kept = ["s", "g", "doc_id", "size", "source_size", "target", "whole", "p"]
-    flown = stage(_settle(rows.select(*kept), seed, land=False), "flight")
-    open_ = (F.col("p") > 0) & (F.col("p") < 1)
-    landed = _settle(flown.where(open_).withColumn("g", F.lit(-1).cast("long")), seed, land=True)
-    done = flown.where(~open_).union(landed.select(*kept))
-    copies = (F.col("whole") + F.col("p")).cast("long")
-    return done.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
-                       (copies * F.col("size")).alias("taken"))
+
+    def draw(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "size"], ignore_index=True)
+        rng = np.random.default_rng([seed, *map(int, key)])
+        rows["copies"] = rows["whole"] + balanced_sample(rows["size"].to_numpy(), rows["p"].to_numpy(), rng)
+        return rows[["doc_id", "size", "source_size", "target", "copies"]]
+
+    rows = rows.select("s", "g", "doc_id", "size", "source_size", "target", "whole", "p")
+    drawn = rows.groupBy("s", "g").applyInPandas(draw, "doc_id long, size long, source_size long, target double, copies long")
+    return drawn.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
