@@ -176,13 +176,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, batches: int = BA
     """Remove every byte that is part of a ``length``-byte string which starts more than once.
 
     Returns a row per document: ``doc_id``, ``n_bytes``, ``spans`` (removed byte ranges, start and end) and
-    ``kept``, the remaining bytes, both null where nothing is removed, and ``text_sha256`` of the whole
-    text. Texts count as UTF-8 and are judged
+    ``kept``, the remaining bytes, both null where nothing is removed, and there ``text_sha256``, the digest
+    of the whole text. Texts count as UTF-8 and are judged
     on the input: all occurrences go, in the same document as well, and may overlap. A match never
     crosses documents. Null texts are empty. Repeated rows are documents of their own and so copies.
     """
     key = F.xxhash64(id_col, text_col)
-    texts = docs.select(key.alias("id"), F.col(text_col).cast("binary").alias("data")).where(F.length("data") >= length)
+    texts = docs.select(F.col(id_col).alias("doc_id"), key.alias("id"), F.col(text_col).cast("binary").alias("data")).where(F.length("data") >= length)
     grams = (max(1, length // 4), max(1, length * 9 // 10), length)
     windows = repeated_windows(texts, length, grams, batches)
     spans = stage(windows.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "repeated-windows")
@@ -192,12 +192,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, batches: int = BA
             found = [_merged(w, length) for w in batch["windows"]]
             kept = [b"".join(bytes(d[a:b]) for a, b in zip([0, *(s[1] for s in f)], [*(s[0] for s in f), len(d)]))
                     for d, f in zip(batch["data"], found)]
-            yield pd.DataFrame({"id": batch["id"], "spans": found, "kept": kept})
-
-    affected = possible_rows(texts, spans.select("id"), "id").join(spans, "id")
-    changed = affected.select("id", "data", "windows").mapInPandas(cut, "id long, spans array<array<long>>, kept binary")
-    changed = changed.dropDuplicates(["id"])
-    n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    rows = docs.select(F.col(id_col).alias("doc_id"), key.alias("id"), n_bytes.alias("n_bytes"),
-                       F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_sha256"))
-    return rows.join(changed, "id", "left").select("doc_id", "n_bytes", "spans", "kept", "text_sha256")
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["data"].map(len), "spans": found, "kept": kept})
+
+    changed = possible_rows(texts, spans.select("id"), "id").join(spans, "id").select("doc_id", "data", "windows").mapInPandas(
+        cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), key.alias("id"), F.octet_length(text).alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
+    same = rows.join(spans, "id", "left_anti").select(
+        "doc_id", F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"), F.lit(None).cast("array<array<long>>").alias("spans"),
+        F.lit(None).cast("binary").alias("kept"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("text_sha256"))
+    return same.union(changed.withColumn("text_sha256", F.lit(None).cast("string")))
