@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import stage
 
 #: Documents whose probabilities one task settles together.
-DOCS_PER_GROUP = 50_000
+DOCS_PER_GROUP = 4_000
 _EPS = 1e-9
 
 
