@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -13,59 +14,72 @@ from tokenizers import Tokenizer
 
 from tessera.llm.staging import stage
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 800_000
 #: Pieces that one task packs together: each task leaves at most a few sequences half full, so
 #: more pieces to a task waste less, and this many keep it within seconds.
 PIECES_PER_GROUP = 40_000
-_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]?)")
+#: Texts of these characters change by lower case alone when the tokenizer normalises them.
+_SIMPLE = re.compile(r"[\x00-\x1b\x20-\x7e¡-©«»¿À-įı-ſ‘’“”–—…€]*")
+#: The tokenizer's pre-tokens in such texts.
+_PRE_TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^\sa-zß-öø-ſ0-9]+")
+#: A full stop or comma that is not a pre-token of its own.
+_JOINED_MARK = re.compile(r"[^\sa-zß-öø-ſ0-9][.,]\s")
+
+
+def _byte_alphabet() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: printable bytes stand for
+    themselves, the others for the code points from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_ALPHABET = _byte_alphabet()
 
 _workers: dict[str, WordEncoder] = {}
 
 
+class WordIds(dict):
+    """Ids of words as little-endian bytes, filled from the tokenizer's merges as they occur."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _PRE_TOKEN.findall(word)
+        if parts != [word]:
+            return self.setdefault(word, b"".join(map(self.__getitem__, parts)))
+        letters = word if word.isascii() else word.encode().decode("latin-1")
+        ids = array("I", [t.id for t in self.tokenize(letters.translate(_ALPHABET))]).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Token ids of a text as little-endian bytes, exactly as the tokenizer gives them.
 
-    The tokenizer drops white space and never joins words across it, so the ids of a text are
-    those of its words in order; the worker keeps the ids of words it has seen.
+    The tokenizer drops white space and merges only inside pre-tokens, so a text's ids are those of
+    its words in order, and the worker looks up the ones it has met. Texts with characters that
+    need more than lower case, or with a special token's string, go through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-
-    def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def plain(self, word: str) -> bytes:
-        """Ids of lower-case ASCII letters, which the byte-level alphabet leaves as they are."""
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= CACHE_ENTRIES:
-                self.words.clear()
-            ids = self.words[word] = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(word))
-        return ids
-
-    def chunk(self, chunk: str) -> bytes:
-        m = _PLAIN.fullmatch(chunk)
-        if m:
-            ids = self.plain(m[1].lower()) + (self.plain(m[2]) if m[2] else b"")
-        else:
-            ids = self.encoded(chunk)
-        if len(chunk) < 64:
-            if len(self.chunks) >= CACHE_ENTRIES:
-                self.chunks.clear()
-            self.chunks[chunk] = ids
-        return ids
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = WordIds(self.tokenizer)
 
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # Python splits at these, the tokenizer doesn't
-            return self.encoded(text)
-        known = self.chunks.get
-        return b"".join([known(c) or self.chunk(c) for c in text.split()])
+        if not _SIMPLE.fullmatch(text) or any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self.words) > CACHE_ENTRIES:
+            self.words.clear()
+        text = text.lower()
+        if not _JOINED_MARK.search(text):  # then words come out without them, and more are met again
+            for mark in (". ", ", ", ".\n"):
+                text = text.replace(mark, " " + mark)
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int,
