@@ -46,9 +46,10 @@ class WordIds(dict):
         self.tokenize = tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        parts = _PRE_TOKEN.findall(word)
-        if parts != [word]:
-            return self.setdefault(word, b"".join(map(self.__getitem__, parts)))
+        if not word.isalpha():
+            parts = _PRE_TOKEN.findall(word)
+            if parts != [word]:
+                return self.setdefault(word, b"".join(map(self.__getitem__, parts)))
         letters = word if word.isascii() else word.encode().decode("latin-1")
         ids = array("I", [t.id for t in self.tokenize(letters.translate(_ALPHABET))]).tobytes()
         self[word] = ids
