@@ -17,7 +17,8 @@ def _col(c: str | Column) -> Column:
 def tokenize(c: str | Column, lower: bool = True, pattern: str = TOKEN_PATTERN) -> Column:
     """Split text into word and punctuation tokens; null text gives null, blank text an empty array."""
     c = _col(c)
-    source = F.lower(c) if lower else c
+    # Letter by letter: a whole word would turn its last sigma into another letter, and a dotted I into two.
+    source = F.lower(F.translate(c, "Σİ", "σi")) if lower else c
     return F.regexp_extract_all(source, F.lit(pattern), 0)
 
 

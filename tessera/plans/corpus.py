@@ -218,4 +218,4 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     seeded order; the short last batch is kept."""
     train = labelled_split(spark, data_dir).where(F.col("split") == "train").select(KEY)
     batches = S.assign_batches(train, KEY, BATCH_SIZE, EPOCHS, shuffle=True, seed=SEED)
-    return batches.select(F.col("epoch").cast("int").alias("epoch"), KEY, "batch_id", "batch_position")
+    return batches.select(F.col("epoch").cast("int").alias("epoch"), KEY, "batch_id")

@@ -195,7 +195,8 @@ def text_robustness_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     harmful = d.select(
         "semantic", "syntactic",
-        F.when(F.col("semantic") > F.col("syntactic"), F.lit("semantic")).otherwise(F.lit("syntactic")).alias("most_harmful"),
+        F.when(F.coalesce("semantic", "syntactic").isNull(), F.lit(None)).when(
+            F.col("semantic") > F.col("syntactic"), F.lit("semantic")).otherwise(F.lit("syntactic")).alias("most_harmful"),
     )
     harmful.write.parquet(f"{base}/most_harmful")
     return results

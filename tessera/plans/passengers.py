@@ -341,6 +341,8 @@ def passengers_derived_features(spark: SparkSession, data_dir: str) -> DataFrame
 def run_preprocess(spark: SparkSession, data_dir: str, prof: TabularProfile, base: str) -> DataFrame:
     """Merge the manifest into the current table once (written below ``base``), then preprocess it
     with ``prof``, staging the derived table below ``base`` too."""
+    if prof.sex_encoding == "map":  # before anything is written
+        check_sex_values(load_current(spark, data_dir, ("Sex",)))
     cur = write_parquet(load_current(spark, data_dir), f"{base}/current")
     return preprocess(cur, prof, f"{base}/stages")
 

@@ -85,12 +85,16 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-epoch training history of every run with its model, backend and task, written as a
-    table: loss as the mean of batch means, row-weighted loss and accuracy per split."""
-    runs = read_table(spark, data_dir, "training_runs").select("run_id", "model", "backend", "task")
-    hist = load_epochs(spark, data_dir).join(F.broadcast(runs), "run_id", "left")
+    """Per-epoch loss (mean of batch means) and accuracy of every run with its model and backend.
+
+    Three tables are written side by side: the history, which is returned, each run's final accuracy
+    and the comparison of models."""
+    base = new_output_dir(spark, "training_history_report")
+    runs = read_table(spark, data_dir, "training_runs").select("run_id", "model", "backend")
+    hist = load_epochs(spark, data_dir).join(runs, "run_id", "left")
     report = hist.select(
-        "run_id", "model", "backend", "task", "epoch", "split", "batches", "rows",
-        F.col("loss_batch_mean").alias("loss"), "loss_row_mean", "accuracy",
+        "run_id", "model", "backend", "epoch", "split", "batches", F.col("loss_batch_mean").alias("loss"), "accuracy"
     )
-    return write_parquet(report, new_output_dir(spark, "training_history_report"))
+    write_parquet(final_metrics(spark, data_dir), f"{base}/final_metrics")
+    write_parquet(compare_models(spark, data_dir), f"{base}/compare_models")
+    return write_parquet(report, f"{base}/history")

@@ -24,8 +24,6 @@ from tessera.streaming.common import (
 
 # Scoring records arrive at most this long after they were scored.
 SCORE_LATENESS = "36 hours"
-# Batch-log records arrive at most two days late; the margin keeps them counted.
-LOG_LATENESS = "3 days"
 
 
 # --- passengers: upsert -------------------------------------------------------------------------
@@ -59,9 +57,10 @@ def _deduplicated_scores(stream: DataFrame) -> DataFrame:
 
 
 def scores_ingest_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append each scoring record once, with its predicted class, to a Parquet table at ``out``
-    (the file sink's log makes the append exactly-once across restarts)."""
-    rows = _deduplicated_scores(stream).withColumn("prediction", predict_class("scores"))
+    """Append every arriving record, however late, with its predicted class to a Parquet table at
+    ``out`` (the file sink's log makes the append exactly-once across restarts). Resent copies are
+    taken out when the table is read, so the stream keeps no state."""
+    rows = stream.withColumn("prediction", predict_class("scores"))
     run_until_caught_up(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
@@ -69,7 +68,7 @@ def scores_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated scoring log with predicted classes, ingested as a stream."""
     base = new_output_dir(spark, "scores_stream_ingest")
     scores_ingest_stream(table_stream(spark, data_dir, "model_scores"), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").dropDuplicates(["score_id"])
 
 
 HOURLY_SCHEMA = T.StructType(
@@ -124,8 +123,9 @@ ATTEMPT_SCHEMA = T.StructType(
 
 def batch_log_monitor_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Running sums per (run, epoch, split, attempt) from arriving batch records, resent copies
-    dropped; each batch appends the sums it changed to the change log."""
-    once = stream.withWatermark("logged_at", LOG_LATENESS).dropDuplicates(["log_id", "logged_at"])
+    dropped; each batch appends the sums it changed to the change log. Records count however late
+    they come, so the ids seen stay in the state store."""
+    once = stream.dropDuplicates(["log_id"])
     has_loss = F.col("loss").isNotNull()
     sums = once.groupBy(*EPOCH_KEYS, "attempt").agg(
         F.count(F.lit(1)).alias("batches"),
@@ -143,7 +143,7 @@ def epoch_metrics_from_attempts(sums: DataFrame) -> DataFrame:
     """Per-epoch metrics from per-attempt sums, counting only the highest attempt of each
     (run, epoch) even when a lower attempt's records arrived first."""
     top = sums.groupBy("run_id", "epoch").agg(F.max("attempt").alias("attempt"))
-    cur = sums.join(F.broadcast(top), ["run_id", "epoch", "attempt"], "left_semi")
+    cur = sums.join(top, ["run_id", "epoch", "attempt"], "left_semi")
     return cur.select(
         *EPOCH_KEYS, "batches", "rows",
         (F.col("correct") / F.col("rows")).alias("accuracy"),

@@ -12,8 +12,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import TOKEN_PATTERN
-from tessera.plans import corpus, images, passengers, scores
+from tessera.functions.text import TOKEN_PATTERN, tokenize
+from tessera.plans import corpus, images, passengers, scores, training
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -261,8 +261,9 @@ def test_training_batches_laws(spark, dataset):
         n_batches = math.ceil(m / 32)
         assert list(sizes.index) == list(range(n_batches))
         assert (sizes.iloc[:-1] == 32).all() and sizes.iloc[-1] == m - 32 * (n_batches - 1)
-        orders.append(tuple(ep.sort_values(["batch_id", "batch_position"]).doc_id))
-    assert len(set(orders)) > 1
+        orders.append(tuple(ep.sort_values(["batch_id", "doc_id"]).doc_id))
+    assert list(got.columns) == ["epoch", "doc_id", "batch_id"]
+    assert m <= 32 or len(set(orders)) > 1  # one batch holds all rows, whatever their order
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
@@ -306,3 +307,29 @@ def test_both_quantile_plans_agree_with_numpy(spark):
         assert r.n == len(vals)
         assert abs(r.quantile - np.quantile(vals.to_numpy(), r.prob)) < 1e-9
     assert "none" not in set(by_map.g)
+
+
+def test_training_history_report_matches_epoch_metrics(spark):
+    got = training.training_history_report(spark, folder("odd"))
+    assert got.columns == ["run_id", "model", "backend", "epoch", "split", "batches", "loss", "accuracy"]
+    key = ["run_id", "epoch", "split"]
+    got = got.toPandas().sort_values(key, ignore_index=True)
+    want = training.epoch_metrics(spark, folder("odd")).toPandas().sort_values(key, ignore_index=True)
+    assert got[[*key, "batches"]].equals(want[[*key, "batches"]])
+    assert np.allclose(got.loss, want.loss_batch_mean, equal_nan=True) and np.allclose(got.accuracy, want.accuracy)
+
+
+def test_tokens_are_lower_cased_letter_by_letter(spark):
+    df = spark.createDataFrame([("ΟΔΟΣ İz",)], "text string")
+    assert df.select(tokenize("text")).first()[0] == ["οδοσ", "iz"]
+
+
+def test_bad_sex_value_fails_before_anything_is_written(spark, monkeypatch):
+    rows = passengers.load_current(spark, folder("sf0.001"))
+    bad = rows.withColumn("Sex", F.lit("unknown"))  # made up for the test
+    written = []
+    monkeypatch.setattr(passengers, "load_current", lambda *a: bad)
+    monkeypatch.setattr(passengers, "write_parquet", lambda *a: written.append(a))
+    with pytest.raises(ValueError):
+        passengers.passengers_preprocess_native(spark, folder("sf0.001"))
+    assert not written

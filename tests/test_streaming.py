@@ -13,7 +13,7 @@ from tessera.functions.arrays import predict_class
 from tessera.operators.dedup import latest_per_key
 from tessera.plans import corpus, passengers, scores, training
 from tessera.streaming import jobs
-from tessera.streaming.common import compact_change_log, file_stream
+from tessera.streaming.common import change_log_writer, compact_change_log, file_stream, read_change_log
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -78,3 +78,20 @@ def test_upsert_survives_restart_and_late_old_versions(spark):
     got = compact_change_log(spark, f"{work}/changes", schema, ["PassengerId"])
     raw = spark.read.parquet(os.path.join(folder("odd"), "passengers.parquet"))
     same(got, latest_per_key(raw, "PassengerId", "loaded_at"))
+
+
+def test_stream_reads_tables_stored_as_folders(spark, tmp_path):
+    """A table of part files, with records far later than the newest ones (made up for the test)."""
+    scores = spark.read.parquet(f"{folder()}/model_scores.parquet")
+    late = scores.limit(50).selectExpr("score_id + 1000000000 AS score_id", "* EXCEPT (score_id, scored_at)",
+                                       "scored_at - INTERVAL 5 DAYS AS scored_at").select(*scores.columns)
+    scores.union(late).repartition(3).write.parquet(str(tmp_path / "model_scores.parquet"))
+    got = jobs.scores_stream_ingest(spark, str(tmp_path))
+    assert got.count() == scores.select("score_id").distinct().count() + late.select("score_id").distinct().count()
+
+
+def test_half_written_batches_do_not_count(spark, tmp_path):
+    write = change_log_writer(str(tmp_path / "log"))
+    write(spark.range(100), 0)
+    spark.range(10).write.parquet(str(tmp_path / "log/batch_id=0/sink_attempt=a0"))  # stopped before the end
+    assert read_change_log(spark, str(tmp_path / "log"), spark.range(1).schema).count() == 100
