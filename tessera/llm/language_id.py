@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.worker_state import worker_state
+
 UNKNOWN = "und"
 BUCKETS = 1 << 18
 LEXICON_WORDS = 2000
@@ -27,8 +29,6 @@ _WORD = re.compile(r"[^\W\d_]+")
 _BLOCK = 32
 _CHUNK_WORDS = 100_000
 
-_workers: dict[str, WordScores] = {}
-
 
 @dataclass
 class LanguageModel:
@@ -262,10 +262,7 @@ def predictions(text: Column, model, key: str) -> Column:
 
     @F.pandas_udf("struct<lang_pred:string,score:double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        scores = _workers.get(key)
-        if scores is None:
-            _workers.clear()
-            scores = _workers[key] = WordScores(model.value)
+        scores = worker_state(key, lambda: WordScores(model.value))
         return pd.DataFrame(scores.predict(list(texts)), columns=["lang_pred", "score"])
 
     return predict(text)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.staging import stage
+from tessera.llm.worker_state import worker_state
 
 CACHE_ENTRIES = 800_000
 #: Pieces that one task packs together: each task leaves at most a few sequences half full, so
@@ -36,8 +37,6 @@ def _byte_alphabet() -> dict[int, str]:
 
 _ALPHABET = _byte_alphabet()
 
-_workers: dict[str, WordEncoder] = {}
-
 
 class WordIds(dict):
     """Ids of words as little-endian bytes, filled from the tokenizer's merges as they occur."""
@@ -95,7 +94,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
 
     @F.pandas_udf("array<struct<length:int,crc:long>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(shared.value)
+        encoder = worker_state(f"packing {hash(shared.value)}", lambda: WordEncoder(shared.value))
         out = []
         for text in texts:
             ids = encoder.ids(text) + end
@@ -109,14 +108,6 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
                         F.col("p.length").cast("long").alias("length"), F.col("p.crc").alias("ids_crc32"))
 
 
-def _encoder(source: str) -> WordEncoder:
-    encoder = _workers.get(source)
-    if encoder is None:
-        _workers.clear()
-        encoder = _workers[source] = WordEncoder(source)
-    return encoder
-
-
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Pack items into bins of ``capacity``, longest first, each into the fullest bin it fits.
 

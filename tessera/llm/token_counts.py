@@ -9,7 +9,6 @@ lengths for all later tasks.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 import pandas as pd
 import regex
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.worker_state import worker_state
+
 #: How byte-level tokenizers of this family split a text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Unicode's white space, in which Python's own \s has a few control characters more.
@@ -25,8 +26,6 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CACHE_ENTRIES = 400_000
 
-_workers: dict[str, TokenCounter] = {}
-
 
 def frequent_lengths(tokenizer: Tokenizer) -> dict[str, int]:
     """Tokens in each vocabulary entry that is one whole pre-token."""
@@ -96,18 +95,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024,
 
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counts(texts, shared.value), dtype="int64")
+        counter = worker_state(f"token counts {hash(shared.value[0])}", lambda: TokenCounter(*shared.value))
+        return pd.Series([counter.count(t) for t in texts], dtype="int64")
 
     text = F.col(text_col)
     n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")
     counted = docs.select(F.col(id_col).alias("doc_id"), n_bytes, tokens(text).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
-
-
-def _counts(texts: Iterable[str | None], shared: tuple[str, dict[str, int]]) -> list[int]:
-    """Count with the worker's own counter, made on its first task."""
-    counter = _workers.get(shared[0])
-    if counter is None:
-        _workers.clear()
-        counter = _workers[shared[0]] = TokenCounter(*shared)
-    return [counter.count(t) for t in texts]
