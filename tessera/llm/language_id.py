@@ -265,7 +265,7 @@ def predictions(text: Column, model, key: str) -> Column:
         scores = worker_state(key, lambda: WordScores(model.value))
         return pd.DataFrame(scores.predict(list(texts)), columns=["lang_pred", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else filters on the result run it again
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, min_share: float, **options) -> DataFrame:

@@ -52,7 +52,7 @@ def _variants(words: Column) -> Column:
     def variants(hashes: pd.Series) -> pd.Series:
         return hashes.map(word_deletions)
 
-    return variants(F.transform(words, lambda w: F.xxhash64(w)))
+    return variants.asNondeterministic()(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def _one_edit(a: Column, b: Column, at: Column) -> Column:
@@ -74,7 +74,8 @@ def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     lines = stage(lines.select(F.struct("row", "line").alias("at"), line_words(F.element_at("lines", F.col("line") + 1)).alias("words")),
                   "half-match-lines")
 
-    found = lines.select("at", F.size("words").alias("n"), F.posexplode(_variants(F.col("words"))).alias("p", "v"))
+    found = lines.select("at", F.size("words").alias("n"), _variants(F.col("words")).alias("vs"))
+    found = found.select("at", "n", F.posexplode("vs").alias("p", "v"))
     found = found.select("at", "v", F.when(F.col("p") < F.col("n"), F.col("p")).otherwise(-1).alias("p"))
     groups = found.groupBy("v", "p").agg(F.min("at").alias("kept"), F.count("*").alias("n"))
     whole = groups.where("p = -1").select("v", F.col("kept").alias("whole"))

@@ -102,7 +102,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
             out.append([{"length": len(c) // 4, "crc": zlib.crc32(c)} for c in cuts])
         return pd.Series(out)
 
-    found = docs.select(F.col(id_col).alias("doc_id"), pieces(F.col(text_col)).alias("p"))
+    once = pieces.asNondeterministic()  # else Spark tokenises again to see if there are pieces
+    found = docs.select(F.col(id_col).alias("doc_id"), once(F.col(text_col)).alias("p"))
     found = found.select("doc_id", F.posexplode("p").alias("piece", "p"))
     return found.select("doc_id", "piece", (F.col("piece").cast("long") * max_tokens).alias("start"),
                         F.col("p.length").cast("long").alias("length"), F.col("p.crc").alias("ids_crc32"))
