@@ -135,12 +135,12 @@ def without_lines(text: str, removed: set[int]) -> str:
     return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in removed)
 
 
-def _cut(text: str, removed: str) -> Column:
+def _cut(text: Column, removed: Column) -> Column:
     @F.pandas_udf("string")
     def cut(texts: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series([without_lines(t, set(n)) for t, n in zip(texts, lines)], dtype=object)
+        return pd.Series([None if n is None else without_lines(t, set(n)) for t, n in zip(texts, lines)], dtype=object)
 
-    return cut(text, removed)
+    return cut.asNondeterministic()(text, removed)  # else the filter on the result runs it again
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -150,6 +150,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("h"))
     gone = stage(gone, "removed-lines")
     joined = docs.withColumn("_row", row).join(gone.withColumnRenamed("row", "_row"), "_row", "left")
-    same = joined.where("_removed is null").select(*docs.columns)
-    cut = joined.where("_removed is not null").withColumn("text", _cut("text", "_removed"))
-    return same.union(cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns))
+    changed = F.col("_removed").isNotNull()
+    cut = joined.withColumn("_cut", _cut(F.when(changed, F.col("text")), F.col("_removed")))
+    kept = cut.where(~changed | F.col("_cut").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.withColumn("text", F.when(changed, F.col("_cut")).otherwise(F.col("text"))).select(*docs.columns)

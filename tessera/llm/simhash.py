@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.staging import stage
+from tessera.llm.staging import possible_rows, stage
 
 CODE_BITS = 31
 MAX_BITS = 3
@@ -91,6 +91,18 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return own.join(filed, ["half", "anchor"]).where((F.col("a") < F.col("b")) & (bits <= max_bits)).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """Rows of ``docs`` as ``doc_id``, ``h`` (hash of the text), ``fp`` and ``component_id``."""
+    rows = stage(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("h"),
+                             fingerprint_column(text_col, shingle_words).alias("fp")), "fingerprints")
+    first = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(near_fingerprints(first.select("fp"), max_bits))
+    roots = groups.join(first, F.col("node") == F.col("fp")).groupBy("root").agg(F.min("first_id").alias("group_id"))
+    moved = groups.join(roots, "root").select(F.col("node").alias("fp"), "group_id")
+    ids = first.join(moved, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
+    return rows.join(ids, "fp")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -101,22 +113,22 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     copies cost no more than one document. Other columns of ``docs`` are ignored; an empty table
     gives an empty result.
     """
-    rows = stage(docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(text_col, shingle_words).alias("fp")),
-                 "fingerprints")
-    first = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_fingerprints(first.select("fp"), max_bits))
-    roots = groups.join(first, F.col("node") == F.col("fp")).groupBy("root").agg(F.min("first_id").alias("group_id"))
-    moved = groups.join(roots, "root").select(F.col("node").alias("fp"), "group_id")
-    ids = first.join(moved, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
-    return rows.join(ids, "fp").select(
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group; columns stay as they are.
 
-    Documents are identified by ``doc_id``: rows that repeat an id stay or go together.
+    Of rows that repeat an id and its text one stays. Rows with the same id but another text are
+    documents of their own, and each is judged by its own group.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "_h"]
+    groups = stage(_grouped(docs, shingle_words, max_bits, "doc_id", "text").withColumnRenamed("h", "_h").select(
+        *key, (F.col("doc_id") != F.col("component_id")).alias("copy")), "near-copies")
+    copies = groups.where("copy").select(*key)
+    again = groups.where("not copy").groupBy(*key).count().where("count > 1").select(*key)
+    rows = docs.withColumn("_h", F.xxhash64("text"))
+    kept = rows.join(copies.union(again).distinct(), key, "left_anti")
+    once = possible_rows(rows, again, "doc_id").join(again, key, "left_semi").dropDuplicates(key)
+    return kept.select(*docs.columns).union(once.select(*docs.columns))

@@ -129,8 +129,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: every document as often as ``mix`` takes it, in the columns of ``docs``."""
-    taken = mix.where("copies > 0").select("doc_id", "copies")
+    """The mixed corpus: every document as often as ``mix`` takes it, in the columns of ``docs``. Rows
+    that repeat an id are each taken as often as the one of them taken most."""
+    taken = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
     rows = docs.join(taken, "doc_id")
-    times = F.explode(F.expr("sequence(1, copies)")).alias("_copy")
+    times = F.explode(F.expr("sequence(1, _copies)")).alias("_copy")
     return rows.select(*[rows[c] for c in docs.columns], times).select(*docs.columns)

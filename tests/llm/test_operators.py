@@ -100,6 +100,15 @@ def test_near_duplicate_groups_match_brute_force(docs, texts):
     assert {r.doc_id for r in simhash.drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_repeated_rows_and_ids_leave_one_document_of_each_text(spark):
+    first, second = prose(21, 60), prose(22, 60)
+    rows = [(3, first), (3, first), (3, second), (5, first), (1, second), (8, None), (8, None)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, fp string")
+    got = simhash.drop_near_copies(table)
+    assert got.columns == table.columns
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == [(1, second), (3, first), (8, "")]
+
+
 def test_anchors_lose_no_near_pair(spark):
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(40)]
@@ -200,6 +209,13 @@ def test_mix_meets_targets_and_repeats(spark):
     assert got.sort_values("doc_id").equals(source_mixing.mix_sources(table).toPandas().sort_values("doc_id")[got.columns].set_axis(got.sort_values("doc_id").index))
 
 
+def test_mixed_corpus_repeats_each_row_as_the_mix_says(spark):
+    table = spark.createDataFrame([(1, "a", 7), (1, "a", 7), (2, "b", 7), (3, "c", 7)], "doc_id long, text string, copies int")
+    mix = spark.createDataFrame([(1, 2), (1, 1), (2, 3), (3, 0)], "doc_id long, copies long")
+    got = source_mixing.repeat_documents(table, mix)
+    assert got.columns == table.columns and Counter(r.text for r in got.collect()) == {"a": 4, "b": 3}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)] + [(i, [1.0] * 8) for i in range(300, 330)]
