@@ -232,13 +232,16 @@ class WordScores:
 
 
 def training_sample(labelled: DataFrame, texts_per_language: int, chars: int) -> tuple[list[str], list[str]]:
-    """A bounded sample to fit on: the starts of ``texts_per_language`` texts of each language,
-    chosen by a hash of the text."""
+    """A bounded sample to fit on: the starts of ``texts_per_language`` different texts of each
+    language, chosen by a hash of the text. Only hashes are sorted, so copies and a language with
+    most of the rows cost little, and just the chosen texts are moved."""
     usable = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    usable = usable.select("lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("text").alias("h"))
-    first = Window.partitionBy("lang").orderBy("h", "text")
-    rows = usable.withColumn("r", F.row_number().over(first)).where(F.col("r") <= texts_per_language)
-    rows = sorted((r["lang"], r["h"], r["text"]) for r in rows.select("lang", "h", "text").collect())
+    usable = usable.select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, chars).alias("text"))
+    first = Window.partitionBy("lang").orderBy("h")
+    chosen = usable.select("lang", "h").distinct().withColumn("r", F.row_number().over(first))
+    chosen = chosen.where(F.col("r") <= texts_per_language).select("lang", "h")
+    found = usable.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
+    rows = sorted((r["lang"], r["h"], r["text"]) for r in found.collect())
     return [r[2] for r in rows], [r[0] for r in rows]
 
 
