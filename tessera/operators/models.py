@@ -52,12 +52,19 @@ def with_feature_vector(df: DataFrame, features: str = "features", out: str = "f
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
+def spread_rows(df: DataFrame, features: str) -> DataFrame:
+    """Deal rows over all cores by a hash of their features, in a fixed order, so that small tables
+    are not fitted in one task and repeated fits add up in the same order."""
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parts, features).sortWithinPartitions(F.xxhash64(features))
+
+
 def train_dense_classifier(
     train: DataFrame, n_features: int, n_classes: int, hidden: Sequence[int] = (512, 256, 128),
     max_iter: int = 100, seed: int = 42, features: str = "features", label: str = "label",
 ) -> MultilayerPerceptronClassificationModel:
     """Fit the dense classifier on an array-of-doubles feature column."""
-    data = with_feature_vector(train.select(features, F.col(label).cast("double").alias(label)), features)
+    data = with_feature_vector(spread_rows(train.select(features, F.col(label).cast("double").alias(label)), features), features)
     return dense_classifier(n_features, n_classes, hidden, max_iter, seed, label=label).fit(data)
 
 
@@ -145,7 +152,7 @@ def fit_history(
 ) -> tuple[DataFrame, MultilayerPerceptronClassificationModel]:
     """Train epoch by epoch, each epoch ``iters_per_epoch`` optimizer iterations continuing from the
     previous weights, and record loss and accuracy on every evaluation split after each epoch."""
-    data = with_feature_vector(train.select(features, F.col(label).cast("double").alias(label)), features).cache()
+    data = with_feature_vector(spread_rows(train.select(features, F.col(label).cast("double").alias(label)), features), features).cache()
     scored_input = _tagged_union(evals, (features, label)).cache()
     spark = train.sparkSession
     rows, weights, model = [], None, None

@@ -26,6 +26,19 @@ def ordered_split(df: DataFrame, order_col: str, train: float = 0.7, val: float
     return indexed.withColumn("split", split)
 
 
+def label_splits(df: DataFrame, order_col: str, train: float = 0.7, val: float = 0.15) -> DataFrame:
+    """Add ``split`` as ``ordered_split`` does, for wide rows: only the ids are numbered, and every row
+    is labelled by comparing its id with the first id of the validation and of the test part."""
+    ids = row_index(df.select(order_col), [F.col(order_col)])
+    n_train, n_val = split_bounds(n := ids.count(), train, val)
+    starts = {r["row_index"]: r[order_col] for r in ids.where(F.col("row_index").isin(n_train, n_train + n_val)).collect()}
+    if not n:
+        return df.withColumn("split", F.lit("test"))
+    i = F.col(order_col)
+    return df.withColumn("split", F.when(i < starts[n_train], F.lit("train")).when(
+        i < starts[n_train + n_val], F.lit("val")).otherwise(F.lit("test")))
+
+
 def random_labels(key: str, classes: int = 2, seed: int = 42):
     """Uniform random class in ``[0, classes)`` depending only on ``seed`` and the key."""
     return uniform_int(seed, key, classes, 0, "label")

@@ -26,18 +26,21 @@ def exploded(df: DataFrame, key: str = "doc_id", tokens: str = "tokens", limit:
 
 
 def token_stats(df: DataFrame, key: str = "doc_id", tokens: str = "tokens") -> DataFrame:
-    """Per token: ``occurrences``, ``documents`` holding it, and its first occurrence
-    (``first_doc``, ``first_pos``). Two hash aggregations; the first collapses repeats inside a
-    document, the second is partially aggregated, so a very frequent token never sits in one task
-    unreduced."""
-    per_doc = exploded(df, key, tokens).groupBy(key, "token").agg(
-        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
-    )
-    return per_doc.groupBy("token").agg(
-        F.sum("n").alias("occurrences"),
-        F.count(F.lit(1)).alias("documents"),
+    """Per token: ``occurrences``, ``documents`` holding it, and its first occurrence: ``first_doc``
+    and ``first_rank``, its place among the different tokens of that document.
+
+    Every row emits its tokens and, ranked, its different tokens, so one partially aggregated
+    shuffle by token yields all four, and a very frequent token never sits in one task unreduced."""
+    ranked = F.transform(F.array_distinct(tokens), lambda t, i: F.struct(t.alias("token"), i.alias("rank")))
+    plain = F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(None).cast("int").alias("rank")))
+    # The outer form keeps Spark from adding a filter that tokenises every text once more.
+    rows = df.select(key, F.explode_outer(F.concat(plain, ranked)).alias("t")).where(F.col("t").isNotNull())
+    rows = rows.select(key, "t.token", "t.rank")
+    return rows.groupBy("token").agg(
+        F.count_if(F.col("rank").isNull()).alias("occurrences"),
+        F.count("rank").alias("documents"),
         F.min(key).alias("first_doc"),
-        F.min_by("first_pos", key).alias("first_pos"),
+        F.min_by("rank", F.when(F.col("rank").isNotNull(), F.col(key))).alias("first_rank"),
     )
 
 
@@ -56,7 +59,7 @@ def build_vocabulary(df: DataFrame, vocab_size: int = 10000, key: str = "doc_id"
     """
     spark = df.sparkSession
     stats = token_stats(df, key, tokens)
-    top = stats.orderBy(F.col("occurrences").desc(), F.col("first_doc").asc(), F.col("first_pos").asc()).limit(
+    top = stats.orderBy(F.col("occurrences").desc(), F.col("first_doc").asc(), F.col("first_rank").asc()).limit(
         max(vocab_size - 2, 0)
     )
     rows = collect_bounded(top.select("token", "occurrences"), max(vocab_size - 2, 0), "vocabulary")

@@ -15,10 +15,10 @@ def compact_batch_log(log: DataFrame) -> DataFrame:
     """Drop resent copies (same ``log_id``) and records of attempts superseded by a restart.
 
     For each (run, epoch) only the highest attempt that logged it counts: a restart re-logs the
-    interrupted epoch in full. The attempt table has one small row per (run, epoch).
+    interrupted epoch in full. Copies do not change a maximum, so it is taken from the raw log. The attempt table has one small row per (run, epoch).
     """
     once = distinct_by_key(log, "log_id")
-    latest = once.groupBy("run_id", "epoch").agg(F.max("attempt").alias("attempt"))
+    latest = log.groupBy("run_id", "epoch").agg(F.max("attempt").alias("attempt"))
     return once.join(small_side(latest), ["run_id", "epoch", "attempt"], "left_semi").select(*log.columns)
 
 

@@ -41,7 +41,7 @@ def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts with a label, tokenised and split train/val/test in doc_id order."""
     rows = load_texts(spark, data_dir).where(F.col("label").isNotNull())
-    return S.ordered_split(rows.select(KEY, "text", "label", "tokens"), KEY)
+    return S.label_splits(rows.select(KEY, "text", "label", "tokens"), KEY)
 
 
 def corpus_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

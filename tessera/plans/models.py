@@ -129,7 +129,8 @@ def text_fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noisy_test_sequences(split: DataFrame, vocab: DataFrame, conditions: list[tuple[str, float]]) -> DataFrame:
     """Test texts under each ``(noise_type, level)`` condition, noised before encoding with the
-    training vocabulary; ``clean`` adds no noise. Labels stay as given."""
+    training vocabulary; ``clean`` adds no noise. Labels stay as given. Each text is read once and
+    emits a row per condition."""
     test = split.where(F.col("split") == "test").select(C.KEY, "label", "tokens")
     words = X.vocabulary_words(vocab)
     parts = []
@@ -140,11 +141,9 @@ def noisy_test_sequences(split: DataFrame, vocab: DataFrame, conditions: list[tu
             toks = F.coalesce(N.syntactic_noise("tokens", C.KEY, level, SEED), F.col("tokens"))
         else:
             toks = F.col("tokens")
-        parts.append(test.select(C.KEY, "label", F.lit(kind).alias("noise_type"),
-                                 F.lit(float(level)).alias("noise_level"), toks.alias("tokens")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        parts.append(F.struct(F.lit(kind).alias("noise_type"), F.lit(float(level)).alias("noise_level"),
+                              toks.alias("tokens")))
+    rows = test.select(C.KEY, "label", F.explode(F.array(*parts)).alias("_c")).select(C.KEY, "label", "_c.*")
     keyed = rows.withColumn("_k", F.struct(C.KEY, "noise_type", "noise_level"))
     seqs = X.encode_sequences(keyed, vocab, C.MAX_LENGTH, "_k", keep=("label",))
     return seqs.select(F.col("_k." + C.KEY).alias(C.KEY), F.col("_k.noise_type").alias("noise_type"),
