@@ -86,15 +86,16 @@ def scale_pixels(pixels: str | Column, max_value: float = 255.0) -> Column:
 
 def normalize_channels(
     values: str | Column, mean: Sequence[float] | Column, std: Sequence[float] | Column,
-    channels: int = 3, eps: float = 0.0,
+    channels: int = 3, eps: float = 0.0, plane: int | None = None,
 ) -> Column:
-    """``(x - mean_c) / (std_c + eps)`` with ``c = i mod channels`` (channel-last layout)."""
+    """``(x - mean_c) / (std_c + eps)`` with ``c = i mod channels`` (channel-last layout), or, with the
+    number of values in a ``plane``, ``c = i div plane`` (channel-first)."""
+    channel = lambda i: (F.pmod(i, F.lit(channels)) if plane is None else F.floor(i / plane).cast("int")) + 1
     m = mean if isinstance(mean, Column) else _lit_array(mean)
     s = std if isinstance(std, Column) else _lit_array(std)
     return F.transform(
         _col(values),
-        lambda x, i: (x - F.element_at(m, F.pmod(i, F.lit(channels)) + 1))
-        / (F.element_at(s, F.pmod(i, F.lit(channels)) + 1) + F.lit(eps)),
+        lambda x, i: (x - F.element_at(m, channel(i))) / (F.element_at(s, channel(i)) + F.lit(eps)),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +170,21 @@ def fit_history(
     return hist, model
 
 
+# --- tabular classifier -------------------------------------------------------------------------
+
+
+def tabular_classifier(columns: Sequence[str], label: str, max_iter: int = 100, reg: float = 0.001) -> Pipeline:
+    """Logistic regression on standardised and 0/1 columns. A missing value counts as 0, which is the
+    mean of a standardised column. Needs nothing but ``columns`` to predict."""
+    filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D) AS `_x_{i}`" for i, c in enumerate(columns))
+    inputs = [f"_x_{i}" for i in range(len(columns))]
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=inputs, outputCol="_x"),
+        LogisticRegression(featuresCol="_x", labelCol=label, maxIter=max_iter, regParam=reg),
+    ])
+
+
 # --- text classifier ----------------------------------------------------------------------------
 
 TEXT_FEATURES = 1 << 18
@@ -221,18 +236,19 @@ def text_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def text_fit_history(
     train: DataFrame, evals: dict[str, DataFrame], epochs: int = 15, iters_per_epoch: int = 1,
-    reg: float = 0.0, ids: str = "ids", label: str = "label",
+    reg: float = 0.0, ids: str = "ids", label: str = "label", every_epoch: bool = True,
 ) -> tuple[DataFrame, PipelineModel]:
     """Loss and accuracy on every evaluation split after each epoch. An epoch is
     ``iters_per_epoch`` optimizer iterations; logistic regression's optimizer is deterministic, so
     a fit with ``epoch * iters_per_epoch`` iterations from the same start continues the previous
-    epoch's state. Features are hashed once and cached; only the regression is refitted."""
+    epoch's state. Features are hashed once and cached; only the regression is refitted. Without
+    ``every_epoch`` there is one fit and the last epoch's rows; the model is the same."""
     stages = text_features(ids=ids)
     data = _featurize(train.select(ids, F.col(label).cast("double").alias(label)), stages).cache()
     scored_input = _featurize(_tagged_union(evals, (ids, label)), stages).cache()
     rows, lr_model = [], None
     try:
-        for epoch in range(1, epochs + 1):
+        for epoch in range(1 if every_epoch else epochs, epochs + 1):
             lr = LogisticRegression(featuresCol="_tf", labelCol=label, maxIter=epoch * iters_per_epoch, regParam=reg)
             lr_model = lr.fit(data)
             for r in split_loss_accuracy(_scores_of(lr_model.transform(scored_input)), ["split"], label).collect():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import distinct_by_key
@@ -65,3 +65,28 @@ def best_metrics(epochs: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("epoch").alias("last_epoch"),
     )
     return per.withColumn("gap", F.col("best_accuracy") - F.col("final_accuracy"))
+
+
+def convergence(current: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per model, backend and epoch: how many runs have test rows there, their mean accuracy on both
+    splits, and the mean time they had trained for by then.
+
+    An epoch lasts from its first to its last record in the run, so waiting between epochs or before
+    a restart does not count. The window runs over one row per epoch of a run.
+    """
+    def accuracy(split: str):
+        here = F.col("split") == split
+        return F.try_divide(F.sum(F.when(here, F.col("correct"))), F.sum(F.when(here, F.col("batch_rows"))))
+
+    at = F.col("logged_at").cast("timestamp")
+    per_run = current.groupBy("run_id", "epoch").agg(
+        accuracy("train").alias("train"), accuracy("test").alias("test"),
+        (F.unix_micros(F.max(at)) - F.unix_micros(F.min(at))).alias("micros"),
+    )
+    so_far = F.sum("micros").over(Window.partitionBy("run_id").orderBy("epoch")) / 1e6
+    per_run = per_run.withColumn("seconds", so_far).where(F.col("test").isNotNull())
+    info = small_side(runs.select("run_id", "model", "backend"))
+    return per_run.join(info, "run_id").groupBy("model", "backend", "epoch").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("train").alias("train_accuracy"), F.avg("test").alias("test_accuracy"),
+        F.avg("seconds").alias("train_seconds"),
+    )

@@ -219,3 +219,16 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     train = labelled_split(spark, data_dir).where(F.col("split") == "train").select(KEY)
     batches = S.assign_batches(train, KEY, BATCH_SIZE, EPOCHS, shuffle=True, seed=SEED)
     return batches.select(F.col("epoch").cast("int").alias("epoch"), KEY, "batch_id")
+
+
+def corpus_unknown_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all tokens of each split that the training vocabulary does not hold: what its cap
+    loses."""
+    split = labelled_split(spark, data_dir)
+    vocab = X.build_vocabulary(split.where(F.col("split") == "train"), VOCAB_SIZE, KEY)
+    known = F.broadcast(vocab.where(F.col("token_id") >= 2).select("token", "token_id"))  # VOCAB_SIZE rows at most
+    tokens = split.select("split", F.explode_outer("tokens").alias("token")).join(known, "token", "left")
+    counts = tokens.groupBy("split").agg(
+        F.count("token").alias("tokens"),
+        F.count_if(F.col("token").isNotNull() & F.col("token_id").isNull()).alias("unknown_tokens"))
+    return counts.withColumn("unknown_share", F.try_divide("unknown_tokens", "tokens"))

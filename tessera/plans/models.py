@@ -8,17 +8,24 @@ in the shared checkpoint location, so a run can be inspected or reloaded later.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import arrays as A
 from tessera.operators import metrics
 from tessera.operators import models as M
 from tessera.operators import noise as N
+from tessera.operators import splits as S
 from tessera.operators import text as X
 from tessera.plans import corpus as C
 from tessera.plans import images as IM
+from tessera.plans import passengers as P
 from tessera.session import new_output_dir
 from tessera.sources.tables import write_parquet
 
@@ -36,6 +43,9 @@ TEXT_REG = 0.01
 NOISE_KINDS = ("semantic", "syntactic")
 SWEEP_LEVELS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5)
 COMPARE_LEVEL = 0.2
+COMPARED = (("clean", 0.0), *((kind, COMPARE_LEVEL) for kind in NOISE_KINDS))
+# Longest text, in tokens, of each length bucket but the last, which is open.
+LENGTH_BUCKETS = (25, 50, 100, 200, 400)
 
 
 # --- dense image classifier ---------------------------------------------------------------------
@@ -64,6 +74,18 @@ def train_dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                          f"{base}/predictions")
 
 
+def image_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and precision of the fitted dense classifier for each of the ten classes, on the valid
+    test images."""
+    counts = metrics.class_scores(train_dense_classifier(spark, data_dir))
+    classes = spark.range(IM.NUM_CLASSES).select(F.col("id").cast("int").alias("label"))
+    number = lambda c, kind: F.coalesce(c, F.lit(0)).cast(kind).alias(c)
+    # One row per class seen, as many as the model has outputs and the images labels.
+    return classes.join(counts.withColumnRenamed("cls", "label"), "label", "left").select(
+        "label", number("support", "long"), number("predicted", "long"), F.coalesce("tp", F.lit(0)).cast("long").alias("correct"),
+        number("recall", "double"), number("precision", "double"))
+
+
 def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the dense classifier epoch by epoch (each epoch continues from the previous weights)
     and record loss and accuracy on the training and test splits after every epoch."""
@@ -96,23 +118,63 @@ def score_images_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(score_images(tensors, model), f"{base}/scores")
 
 
+def score_images_with(spark: SparkSession, data_dir: str, make_predict: Callable[[], Callable], n_outputs: int = IM.NUM_CLASSES,
+                      batch_size: int = SCORE_BATCH) -> DataFrame:
+    """Score every valid image of both splits with a model that the caller supplies.
+
+    ``make_predict`` is called once in each Python worker, loads the model there and returns a function
+    from a batch (rows x values: normalised with the published constants, channel first) to scores
+    (rows x ``n_outputs``)."""
+    plane = IM.HEIGHT * IM.WIDTH
+    values = A.scale_pixels(A.hwc_to_chw("pixels", IM.HEIGHT, IM.WIDTH, IM.CHANNELS))
+    values = A.normalize_channels(values, A.IMAGE_CHANNEL_MEAN, A.IMAGE_CHANNEL_STD, IM.CHANNELS, plane=plane)
+    images = IM.load_valid(spark, data_dir).select("image_id", values.alias("features"))
+    return M.score_batches(images, make_predict, N_FEATURES, n_outputs, batch_size).select("image_id", "scores", "prediction")
+
+
 # --- text classifier ----------------------------------------------------------------------------
 
 
-def fit_text(spark: SparkSession, data_dir: str, base: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, PipelineModel]:
-    """Prepare sequences below ``base``, record the per-epoch history on train and validation,
-    and save the final model beside the vocabulary. Returns ``(split, vocab, seqs, history, model)``."""
+@dataclass
+class TextRun:
+    """What a saved text run holds."""
+
+    model: PipelineModel
+    vocabulary: DataFrame
+    history: DataFrame
+    results: DataFrame
+
+
+def load_text_run(spark: SparkSession, path: str) -> TextRun:
+    """Read a run back from the folder that ``evaluate_robustness`` saved it in."""
+    tables = [spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "history", "results")]
+    return TextRun(PipelineModel.load(f"{path}/model"), *tables)
+
+
+def classify_texts(run: TextRun, texts: DataFrame) -> DataFrame:
+    """Predicted class of tokenised ``texts`` (``doc_id``, ``label``, ``tokens``) from a run's model and
+    vocabulary alone."""
+    seqs = X.encode_sequences(texts, run.vocabulary, C.MAX_LENGTH, C.KEY, keep=("label",))
+    return M.text_scores(run.model, seqs).select(C.KEY, "label", "prediction")
+
+
+def fit_text(spark: SparkSession, data_dir: str, base: str,
+             every_epoch: bool = False) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, PipelineModel]:
+    """Prepare sequences below ``base``, fit the classifier, record loss and accuracy on train and
+    validation (after the last epoch, or after every one, which takes a fit each), and save the final
+    model beside the vocabulary. Returns ``(split, vocab, seqs, history, model)``."""
     split, vocab, seqs = C.prepare_sequences(spark, data_dir, base)
     train = seqs.where(F.col("split") == "train")
     val = seqs.where(F.col("split") == "val")
-    hist, model = M.text_fit_history(train, {"train": train, "val": val}, TEXT_EPOCHS, TEXT_ITERS_PER_EPOCH, TEXT_REG)
+    hist, model = M.text_fit_history(train, {"train": train, "val": val}, TEXT_EPOCHS, TEXT_ITERS_PER_EPOCH, TEXT_REG,
+                                     every_epoch=every_epoch)
     model.write().save(f"{base}/model")
     hist = write_parquet(hist, f"{base}/history")
     return split, vocab, seqs, hist, model
 
 
 def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the text classifier on the encoded training texts (validation monitored per epoch),
+    """Fit the text classifier on the encoded training texts (validation checked at the end),
     save it with its vocabulary, and predict every test text."""
     base = new_output_dir(spark, "train_text_classifier")
     _, _, seqs, _, model = fit_text(spark, data_dir, base)
@@ -124,14 +186,26 @@ def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch loss and accuracy of the text classifier on the training and validation splits."""
     base = new_output_dir(spark, "text_fit_history")
-    return fit_text(spark, data_dir, base)[3]
-
-
-def noisy_test_sequences(split: DataFrame, vocab: DataFrame, conditions: list[tuple[str, float]]) -> DataFrame:
-    """Test texts under each ``(noise_type, level)`` condition, noised before encoding with the
-    training vocabulary; ``clean`` adds no noise. Labels stay as given. Each text is read once and
-    emits a row per condition."""
-    test = split.where(F.col("split") == "test").select(C.KEY, "label", "tokens")
+    return fit_text(spark, data_dir, base, every_epoch=True)[3]
+
+
+def text_length_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on the test texts by their number of tokens, to see what the cut to 50 ids costs."""
+    split, _, seqs, _, model = fit_text(spark, data_dir, new_output_dir(spark, "text_length_accuracy"))
+    predicted = M.text_scores(model, seqs.where(F.col("split") == "test")).select(C.KEY, "label", "prediction")
+    starts = [0, *(top + 1 for top in LENGTH_BUCKETS)]
+    buckets = [F.when(F.size("tokens") <= (top or F.size("tokens")), F.struct(
+        F.lit(least).alias("min_tokens"), F.lit(top).cast("int").alias("max_tokens"))) for least, top in zip(starts, [*LENGTH_BUCKETS, None])]
+    lengths = split.where(F.col("split") == "test").select(C.KEY, F.coalesce(*buckets).alias("b"))
+    counts = metrics.accuracy(predicted.join(lengths, C.KEY).select("label", "prediction", "b.*"), ["min_tokens", "max_tokens"])
+    return counts.withColumnRenamed("rows", "texts")
+
+
+def noisy_sequences(split: DataFrame, vocab: DataFrame, conditions: Sequence[tuple[str, float]], part: str = "test") -> DataFrame:
+    """Texts of one part of the split under each ``(noise_type, level)`` condition, noised before
+    encoding with the training vocabulary; ``clean`` adds no noise. Labels stay as given. Each text is
+    read once and emits a row per condition."""
+    test = split.where(F.col("split") == part).select(C.KEY, "label", "tokens")
     words = X.vocabulary_words(vocab)
     parts = []
     for kind, level in conditions:
@@ -162,20 +236,63 @@ def text_noise_sweep_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "text_noise_sweep_trained")
     split, vocab, _, _, model = fit_text(spark, data_dir, base)
     conditions = [("clean", 0.0)] + [(k, lvl) for k in NOISE_KINDS for lvl in SWEEP_LEVELS]
-    noisy = noisy_test_sequences(split, vocab, conditions)
+    noisy = noisy_sequences(split, vocab, conditions)
     res = evaluate_conditions(model, noisy, ["noise_type", "noise_level"])
     out = res.select("noise_type", "noise_level", F.col("rows").cast("long").alias("rows"), "accuracy", "weighted_f1")
     return write_parquet(out, f"{base}/results")
 
 
+def text_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of the fitted text classifier on the test texts, clean and under both
+    noise kinds."""
+    base = new_output_dir(spark, "text_class_report")
+    split, vocab, _, _, model = fit_text(spark, data_dir, base)
+    scored = M.text_scores(model, noisy_sequences(split, vocab, COMPARED)).select(
+        F.col("noise_type").alias("condition"), "label", "prediction")
+    return metrics.classification_report(write_parquet(scored, f"{base}/predictions"), ["condition"])
+
+
+def text_noise_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether training on noisy texts makes the classifier more robust: one model for each condition of
+    the training texts, each tested under all conditions. ``gain`` compares it with the model trained on
+    clean texts."""
+    base = new_output_dir(spark, "text_noise_training")
+    split, vocab, seqs = C.prepare_sequences(spark, data_dir, base)
+    val = seqs.where(F.col("split") == "val")
+    train = write_parquet(noisy_sequences(split, vocab, COMPARED, "train"), f"{base}/train")
+    test = write_parquet(noisy_sequences(split, vocab, COMPARED), f"{base}/test")
+    parts = []
+    for kind, _ in COMPARED:
+        hist, model = M.text_fit_history(train.where(F.col("noise_type") == kind), {"val": val}, TEXT_EPOCHS,
+                                         TEXT_ITERS_PER_EPOCH, TEXT_REG, every_epoch=False)
+        model.write().save(f"{base}/{kind}/model")
+        hist.write.parquet(f"{base}/{kind}/history")
+        found = evaluate_conditions(model, test, ["noise_type"])
+        parts.append(write_parquet(found, f"{base}/{kind}/results").select(
+            F.lit(kind).alias("train_noise"), F.col("noise_type").alias("condition"), "rows", "accuracy", "weighted_f1"))
+    clean = F.broadcast(parts[0].select("condition", F.col("accuracy").alias("_clean")))  # a row per condition
+    results = parts[0].unionByName(parts[1]).unionByName(parts[2]).join(clean, "condition")
+    return results.select("train_noise", "condition", "rows", "accuracy", "weighted_f1", (F.col("accuracy") - F.col("_clean")).alias("gain"))
+
+
 def text_robustness_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on clean texts and measure test accuracy and weighted F1 clean and under semantic and
-    syntactic noise at level 0.2, with the relative accuracy drop. Model, vocabulary, history,
-    results and the most harmful noise kind are saved together."""
-    base = new_output_dir(spark, "text_robustness_evaluation")
-    split, vocab, _, _, model = fit_text(spark, data_dir, base)
-    conditions = [("clean", 0.0)] + [(k, COMPARE_LEVEL) for k in NOISE_KINDS]
-    noisy = noisy_test_sequences(split, vocab, conditions)
+    syntactic noise at level 0.2, with the relative accuracy drop."""
+    return evaluate_robustness(spark, data_dir, new_output_dir(spark, "text_robustness_evaluation"))
+
+
+def score_corpus_saved_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a text run, read it back, and classify every text of the corpus with it, labelled or not."""
+    path = new_output_dir(spark, "saved_text_run")
+    evaluate_robustness(spark, data_dir, path)
+    return classify_texts(load_text_run(spark, path), C.load_texts(spark, data_dir))
+
+
+def evaluate_robustness(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """Fit, test under all conditions, and save model, vocabulary, history, results and the most harmful
+    noise kind together below ``base``."""
+    split, vocab, _, _, model = fit_text(spark, data_dir, base, every_epoch=True)
+    noisy = noisy_sequences(split, vocab, COMPARED)
     res = write_parquet(
         evaluate_conditions(model, noisy, ["noise_type"]).withColumnRenamed("noise_type", "condition"),
         f"{base}/conditions",
@@ -199,3 +316,26 @@ def text_robustness_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     harmful.write.parquet(f"{base}/most_harmful")
     return results
+
+
+# --- survival classifier ------------------------------------------------------------------------
+
+
+def train_survival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a survival classifier on the first 70% of the current passengers and predict the last 15%.
+
+    Medians, port, codes, categories and scaling come from the training passengers alone and are saved
+    beside the model."""
+    base = new_output_dir(spark, "train_survival_classifier")
+    cur = write_parquet(P.load_current(spark, data_dir), f"{base}/current")
+    split = S.label_splits(cur, P.KEY)
+    fitted, train = P.fit_preprocessing(split.where(F.col("split") == "train"), P.LIBRARY, f"{base}/stages")
+    fitted.save(f"{base}/preprocessing")
+    train = P.encode_completed(train, fitted, P.LIBRARY)
+    model = M.tabular_classifier([c for c in train.columns if c != "Survived"], "Survived").fit(train)
+    model.write().save(f"{base}/model")
+    test = P.complete(split.where(F.col("split") == "test"), P.LIBRARY, fitted.medians, fitted.port)
+    scored = model.transform(P.encode_completed(test, fitted, P.LIBRARY, keep=(P.KEY,)))
+    survives = vector_to_array("probability")[1]
+    return write_parquet(scored.select(P.KEY, "Survived", survives.alias("probability"), (survives > 0.5).cast("int").alias("prediction")),
+                         f"{base}/predictions")

@@ -8,6 +8,7 @@ unless it says it profiles the raw table.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from tessera.functions import columns as C
 from tessera.operators import encode, impute, profile, scale
 from tessera.operators.dedup import latest_per_key
+from tessera.operators.joins import small_side
 from tessera.session import new_output_dir
 from tessera.sources.csv import read_csv_with_quarantine, write_csv
 from tessera.sources.tables import read_table, write_parquet
@@ -153,36 +155,73 @@ def check_sex_values(df: DataFrame, allowed=tuple(SEX_MAP)) -> None:
         raise ValueError(f"Sex value outside the encoding map: {bad[0]['Sex']!r}")
 
 
-def preprocess(cur: DataFrame, prof: TabularProfile, stage_dir: str | None = None) -> DataFrame:
-    """Impute, derive, encode and standardise current passengers into a model-ready table.
+@dataclass(frozen=True)
+class Fitted:
+    """What preprocessing learns from passengers, to be applied to the same or to others."""
+
+    medians: DataFrame  # age by class and sex
+    port: str | None
+    sex_codes: DataFrame | None
+    categories: dict[str, list]
+    scaling: dict[str, dict]
+
+    def save(self, path: str) -> None:
+        """Write the values as tables below ``path``."""
+        self.medians.write.parquet(f"{path}/age_medians")
+        if self.sex_codes is not None:
+            self.sex_codes.write.parquet(f"{path}/sex_codes")
+        values = json.dumps({"port": self.port, "categories": self.categories, "scaling": self.scaling})
+        self.medians.sparkSession.createDataFrame([(values,)], "fitted string").write.text(f"{path}/values")
+
 
-    Every encoder and the scaler fit a statistic on the imputed, derived table. With ``stage_dir``
-    that table is written there once, so each fit is one column-pruned scan of it instead of a
-    recomputation of the merge and the imputation joins (and lineage is cut at that point).
+def complete(df: DataFrame, prof: TabularProfile, medians: DataFrame, port: str | None) -> DataFrame:
+    """Fill ages and ports from fitted values and add the derived columns."""
+    df = impute.impute_group_median(df, "Age", IMPUTE_BY, medians)
+    return with_derived(impute.impute_constant(df, "Embarked", port), prof)
+
+
+def fit_preprocessing(cur: DataFrame, prof: TabularProfile, stage_dir: str | None = None) -> tuple[Fitted, DataFrame]:
+    """Fit all values on current passengers. Returns them and the completed passengers.
+
+    With ``stage_dir`` the completed table is written there once, so that every later fit is a
+    column-pruned scan of it and not another merge and imputation.
     """
-    df = impute_age(cur)
-    df = impute_embarked(df, prof.mode_ties)
-    df = with_derived(df, prof)
+    medians = small_side(impute.group_median(cur, "Age", IMPUTE_BY))
+    port, _ = impute.column_mode(cur, "Embarked", prof.mode_ties, KEY)
+    df = complete(cur, prof, medians, port)
     if stage_dir is not None:
         df = write_parquet(df, f"{stage_dir}/derived")
+    codes = None
     if prof.sex_encoding == "map":
         check_sex_values(df)
+    else:
+        codes = small_side(encode.label_codes(df, "Sex"))
+    categories = {col: encode.fit_categories(df, col, prof.dummy_order, order_col=KEY) for col in ("Embarked", "Title", "Deck")}
+    return Fitted(medians, port, codes, categories, scale.fit_zscore(df, SCALED)), df
+
+
+def encode_completed(df: DataFrame, fitted: Fitted, prof: TabularProfile, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encode and standardise completed passengers; ``keep`` names columns to carry along in front."""
+    if fitted.sex_codes is None:
         df = df.withColumn("Sex_encoded", C.map_encode("Sex", SEX_MAP))
     else:
-        df = encode.label_encode(df, "Sex", "Sex_encoded")
+        df = encode.label_encode(df, "Sex", "Sex_encoded", fitted.sex_codes)
     dummy_cols = []
-    for col in ("Embarked", "Title", "Deck"):
-        cats = encode.fit_categories(df, col, prof.dummy_order, order_col=KEY)
+    for col, cats in fitted.categories.items():
         df = encode.one_hot(df, col, cats, prefix=col, dtype=prof.dummy_type)
         dummy_cols += encode.dummy_names(col, cats)
-    df = df.withColumn("SibSp", F.col("SibSp").cast("double")).withColumn("Parch", F.col("Parch").cast("double"))
-    df = df.withColumn("FamilySize", F.col("FamilySize").cast("double"))
-    df = scale.zscore(df, SCALED, missing=prof.scale_missing)
+    df = scale.zscore(df, SCALED, fitted.scaling, prof.scale_missing)
     wanted = list(BASE_COLUMNS) + dummy_cols
     if prof.keep_columns is not None:
         present = set(df.columns)
         wanted = [c for c in prof.keep_columns if c in present]
-    return df.select(*wanted)
+    return df.select(*keep, *wanted)
+
+
+def preprocess(cur: DataFrame, prof: TabularProfile, stage_dir: str | None = None) -> DataFrame:
+    """Impute, derive, encode and standardise current passengers into a model-ready table."""
+    fitted, df = fit_preprocessing(cur, prof, stage_dir)
+    return encode_completed(df, fitted, prof)
 
 
 def write_model_table(df: DataFrame, path: str) -> DataFrame:
@@ -217,7 +256,9 @@ def passengers_age_medians_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def passengers_impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current passenger's Age with missing values filled from the group median."""
-    return impute_age(load_current(spark, data_dir, ("Pclass", "Sex", "Age")), flag="imputed").select(KEY, "Age", "imputed")
+    cur = load_current(spark, data_dir, ("Pclass", "Sex", "Age"))
+    cur = write_parquet(cur, new_output_dir(spark, "passengers_impute_age"))  # the medians and the result scan it
+    return impute_age(cur, flag="imputed").select(KEY, "Age", "imputed")
 
 
 def passengers_embarked_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +289,9 @@ def passengers_sex_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 columns for every observed port, title and deck (native derivations)."""
-    df = impute_embarked(load_current(spark, data_dir))
-    df = with_derived(df, NATIVE)
+    cur = load_current(spark, data_dir, ("Embarked", "Name", "Cabin", "SibSp", "Parch"))
+    cur = write_parquet(cur, new_output_dir(spark, "passengers_one_hot"))  # each fit below scans it
+    df = with_derived(impute_embarked(cur), NATIVE)
     names = []
     for col in ("Embarked", "Title", "Deck"):
         cats = encode.fit_categories(df, col, encode.FIRST_SEEN, order_col=KEY)
@@ -303,7 +345,9 @@ def passengers_scaled_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passengers_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct port, title and deck values in first-seen order (the native dummy order)."""
-    df = with_derived(impute_embarked(load_current(spark, data_dir)), NATIVE)
+    cur = load_current(spark, data_dir, ("Embarked", "Name", "Cabin", "SibSp", "Parch"))
+    cur = write_parquet(cur, new_output_dir(spark, "passengers_distinct_categories"))
+    df = with_derived(impute_embarked(cur), NATIVE)
     parts = [
         profile.distinct_values(df, col, KEY).select(
             F.lit(col).alias("column_name"), "value", "rank", F.col("first_seen").alias("first_passenger")
@@ -317,13 +361,17 @@ def passengers_distinct_categories(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def passengers_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First five current passengers by PassengerId."""
-    return profile.head(load_current(spark, data_dir), KEY, 5)
+    """First five current passengers by PassengerId. Only their rows are merged."""
+    raw = load(spark, data_dir)
+    ids = profile.head(raw.select(KEY).distinct(), KEY, 5)
+    return profile.head(current(raw.join(F.broadcast(ids), KEY, "left_semi")), KEY, 5)
 
 
 def passengers_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last five current passengers by PassengerId, in ascending order."""
-    return profile.tail(load_current(spark, data_dir), KEY, 5)
+    """Last five current passengers by PassengerId, in ascending order. Only their rows are merged."""
+    raw = load(spark, data_dir)
+    ids = profile.tail(raw.select(KEY).distinct(), KEY, 5)
+    return profile.tail(current(raw.join(F.broadcast(ids), KEY, "left_semi")), KEY, 5)
 
 
 def passengers_rare_title_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,10 @@ def training_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(final_metrics(spark, data_dir), f"{base}/final_metrics")
     write_parquet(compare_models(spark, data_dir), f"{base}/compare_models")
     return write_parquet(report, f"{base}/history")
+
+
+def compare_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast dense and convolutional image models learn: accuracy and training time by epoch, per
+    model and backend."""
+    runs = read_table(spark, data_dir, "training_runs").where(F.col("task") == "image")
+    return TL.convergence(load_current_log(spark, data_dir), runs)

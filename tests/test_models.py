@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import models as M
+from tessera.plans import corpus as C
 from tessera.plans import images as IM
 from tessera.plans import models
 from tests.conftest import data_root
@@ -106,3 +107,69 @@ def test_noise_sweep_has_every_condition(spark):
         (k, lvl) for k in ("semantic", "syntactic") for lvl in (0.0, 0.1, 0.2, 0.3, 0.4, 0.5)
     }
     assert got.accuracy.between(0, 1).all() and got.weighted_f1.between(0, 1).all()
+
+
+def test_saved_text_run_reads_back_and_predicts_the_same(spark, tmp_path):
+    results = models.evaluate_robustness(spark, folder(), str(tmp_path / "run"))
+    run = models.load_text_run(spark, str(tmp_path / "run"))
+    assert sorted(run.results.collect()) == sorted(results.collect())
+    assert run.history.count() == 30 and run.vocabulary.where("token_id < 2").count() == 2
+    texts = C.load_texts(spark, folder())
+    got = models.classify_texts(run, texts).toPandas().set_index("doc_id")
+    assert sorted(got.index) == sorted(r.doc_id for r in texts.select("doc_id").collect())
+    assert got.prediction.isin([0, 1]).all() and got.label.isna().any()
+    test = C.labelled_split(spark, folder()).where("split = 'test'").select("doc_id").toPandas().doc_id
+    clean = results.where("condition = 'clean'").first()
+    assert (got.loc[test].label == got.loc[test].prediction).mean() == pytest.approx(clean.accuracy)
+    unlabelled = models.classify_texts(run, texts.withColumn("label", F.lit(None).cast("int")).limit(5)).collect()
+    assert all(got.loc[r.doc_id, "prediction"] == r.prediction for r in unlabelled)
+
+
+def test_text_reports_add_up(spark):
+    lengths = models.text_length_accuracy(spark, folder()).toPandas()
+    report = models.text_class_report(spark, folder()).toPandas()
+    clean = report[(report.condition == "clean") & (report.entry == "accuracy")].iloc[0]
+    assert lengths.texts.sum() == clean.support
+    assert lengths.correct.sum() / clean.support == pytest.approx(clean.f1)
+    assert (lengths.max_tokens.isna() == (lengths.min_tokens == 401)).all()
+    classes = report[report.entry.isin(["0", "1"])]
+    assert classes.groupby("entry").support.nunique().eq(1).all()
+
+
+def test_training_on_noise_compares_with_clean_training(spark):
+    got = models.text_noise_training(spark, folder()).toPandas().set_index(["train_noise", "condition"])
+    kinds = ("clean", "semantic", "syntactic")
+    assert sorted(got.index) == [(a, b) for a in kinds for b in kinds]
+    for (_, condition), row in got.iterrows():
+        assert row.gain == pytest.approx(row.accuracy - got.loc[("clean", condition), "accuracy"])
+
+
+def test_image_class_accuracy_covers_all_classes(spark):
+    got = models.image_class_accuracy(spark, folder()).toPandas().sort_values("label")
+    assert list(got.label) == list(range(10))
+    assert got.predicted.sum() == got.support.sum() == IM.load_valid(spark, folder()).where("split = 'test'").count()
+    assert (got.correct <= got[["support", "predicted"]].min(axis=1)).all()
+
+
+def test_supplied_model_gets_channel_first_values_in_any_batch(spark):
+    def make():
+        return lambda batch: np.stack([x.reshape(3, -1).sum(axis=1) for x in batch])
+
+    sums = {n: models.score_images_with(spark, folder(), make, 3, n).toPandas().set_index("image_id").scores for n in (5, 128)}
+    pixels = IM.load_valid(spark, folder()).select("image_id", "pixels").toPandas().set_index("image_id").pixels
+    mean, std = np.array([0.4914, 0.4822, 0.4465]), np.array([0.2470, 0.2434, 0.2616])
+    for i, p in pixels.items():
+        want = ((np.array(p).reshape(-1, 3) / 255 - mean) / std).sum(axis=0)
+        np.testing.assert_allclose(sums[5][i], want, atol=1e-8)
+        assert list(sums[5][i]) == list(sums[128][i])
+
+
+def test_survival_classifier_beats_majority_and_ignores_test_outcomes(spark, tmp_path):
+    got = models.train_survival_classifier(spark, folder()).toPandas().set_index("PassengerId").sort_index()
+    source = spark.read.parquet(f"{folder()}/passengers.parquet")
+    flipped = F.when(F.col("PassengerId") >= int(got.index.min()), 1 - F.col("Survived")).otherwise(F.col("Survived"))
+    source.withColumn("Survived", flipped.cast("int")).write.parquet(str(tmp_path / "passengers.parquet"))
+    again = models.train_survival_classifier(spark, str(tmp_path)).toPandas().set_index("PassengerId").sort_index()
+    np.testing.assert_allclose(got.probability, again.probability, atol=1e-9)
+    assert (got.Survived + again.Survived == 1).all()
+    assert (got.Survived == got.prediction).mean() > got.Survived.value_counts(normalize=True).max()
