@@ -3,7 +3,8 @@
 Labelled pages give each host a count of bad outcomes. A host with few labels says little, so its
 rate is drawn towards that of its registered domain, the domain's towards that of its suffix, and
 the suffix's towards the overall rate. How strongly is estimated from the labels themselves at each
-level. A page is blocked only if even the lower bound of its host's posterior rate is too high.
+level. A host without labels takes the rate of the level above, so a new subdomain is judged by what
+is known of its domain. A page is blocked only if even the lower bound of its host's posterior rate is too high.
 """
 
 from __future__ import annotations
@@ -49,14 +50,14 @@ def _levels(host: Column) -> list[Column]:
     return [F.substring_index(host, ".", -1).alias("suffix"), F.substring_index(host, ".", -2).alias("domain")]
 
 
-def _strength(units: DataFrame) -> tuple[float, float]:
-    """Overall bad rate of counts ``n`` and ``bad``, and how many labels the prior weighs, from the
-    spread of the units' rates beyond that of chance (method of moments)."""
+def _strength(units: DataFrame) -> tuple[float | None, float]:
+    """Overall bad rate of counts ``n`` and ``bad``, null without labels, and how many labels the prior
+    weighs, from the spread of the units' rates beyond that of chance (method of moments)."""
     n, p = F.col("n"), F.col("bad") / F.col("n")
-    s = units.agg(F.count("*").alias("k"), F.sum(n).alias("n"), F.sum("bad").alias("bad"),
+    s = units.where(n > 0).agg(F.count("*").alias("k"), F.sum(n).alias("n"), F.sum("bad").alias("bad"),
                   F.sum(n * n).alias("nn"), F.sum(n * p * p).alias("npp")).first()
     if not s["n"]:
-        return 0.0, 1.0
+        return None, 1.0
     rate = s["bad"] / s["n"]
     chance = rate * (1 - rate)
     freedom = s["n"] - s["nn"] / s["n"] - (s["k"] - 1)
@@ -71,17 +72,19 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     """Posterior of each host's bad rate from ``outcomes`` (``host``, ``bad`` 0/1): ``host``, ``n``,
     ``rate`` and ``spread`` (posterior mean and standard deviation).
 
-    Rows with a null host or outcome are ignored. Every level is a sum of the one below, so only
-    one row per host and task is shuffled, however often a host occurs.
+    Rows with a null host are ignored. A null outcome is no label, but its host gets a posterior all
+    the same, from its domain if it has no label at all; without any label in the table, rates are
+    null. Every level is a sum of the one below, so only one row per host and task is shuffled,
+    however often a host occurs.
     """
-    usable = outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
-    hosts = usable.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    hosts = outcomes.where(F.col("host").isNotNull()).groupBy("host").agg(
+        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = hosts.select("host", *_levels(F.col("host")), "n", "bad")
     above, key = None, None
     for names in (["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]):
         units = hosts.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         rate, weight = _strength(units)
-        units = units.withColumn("prior", F.lit(rate)) if above is None else units.join(above, key)
+        units = units.withColumn("prior", F.lit(rate).cast("double")) if above is None else units.join(above, key)
         a = F.col("bad") + weight * F.col("prior")
         total = F.col("n") + weight
         units = units.withColumn("rate", a / total)
@@ -97,12 +100,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = DE
 
     ``outcomes`` holds labelled pages (``page_id``, ``bad`` 0/1); null outcomes are ignored. A page is
     blocked if the lower bound of its host's bad rate, ``z`` deviations below the mean, is above
-    ``max_rate``. A host without labels, an empty one included, has no bound and is allowed, as are
-    all when there are no labels.
+    ``max_rate``. A host without labels, an empty one included, is judged by its domain, suffix or the
+    overall rate. Without any labels there are no bounds, and all pages are allowed.
     """
     url = F.col(url_col)
     seen = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
-    labelled = seen.join(outcomes.select("page_id", "bad"), "page_id").select("host", "bad")
+    labelled = seen.join(outcomes.select("page_id", "bad"), "page_id", "left").select("host", "bad")
     known = host_reputations(labelled).select(
         "host", F.col("rate").alias("bad_rate"), (F.col("rate") - z * F.col("spread")).alias("bad_rate_low"))
     judged = seen.join(known, "host", "left")

@@ -195,6 +195,19 @@ def test_url_rules_and_reputation(spark):
         ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    """Made-up hosts: all labelled pages of one domain are bad, all of the other are good."""
+    urls = {i: f"http://h{i % 10}.{'bad' if i % 2 else 'good'}.org/{i}" for i in range(200)}
+    urls |= {200: "http://new.bad.org/", 201: "http://new.good.org/", 202: "http://other.org/"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, i % 2) for i in range(200)], "page_id long, bad int")
+    got = {r.page_id: r for r in host_reputation.judge_urls(pages, outcomes).collect()}
+    assert len(got) == 203 and [got[i].verdict for i in (200, 201, 202)] == ["block", "allow", "allow"]
+    assert got[201].bad_rate < 0.1 < got[202].bad_rate < 0.9 < got[200].bad_rate
+    unlabelled = host_reputation.judge_urls(pages, outcomes.where("false")).collect()
+    assert len(unlabelled) == 203 and all((r.verdict, r.bad_rate) == ("allow", None) for r in unlabelled)
+
+
 def test_source_shares_stop_at_the_cap():
     assert source_mixing.share_targets([10, 1000, 500], [5, 2, 1], 3) == pytest.approx([30, 986.6666667, 493.3333333])
     assert source_mixing.share_targets([], [], 3) == [] and source_mixing.share_targets([0, 0], [5, 2], 3) == [0, 0]
