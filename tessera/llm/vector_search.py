@@ -1,10 +1,12 @@
-"""Approximate nearest neighbours with a permutation index.
+"""Nearest neighbours with a permutation index.
 
 Every vector is represented by the order in which it sees a set of pivots, nearest first. Vectors
 that are close see the pivots in a similar order. The index is a set of inverted files, one per
 pivot, which hold each vector's position for that pivot. A query reads the files of the pivots
 nearest to it, adds up how far the positions are from its own (Spearman's footrule), and compares
-only the best candidates by their exact cosine.
+vectors by their exact cosine in this order. It stops when the angles to the pivots show that none of
+those left can be nearer than what it has found, so no neighbour is lost, however many vectors see the
+pivots in the same order.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 #: Vectors in one part of the index, and queries that are sent to a part together.
 PART_VECTORS = 8192
 BLOCK_QUERIES = 4096
+#: Pivots next to a query whose angles bound how near a vector can be, and what rounding may add to an angle.
+BOUND_PIVOTS = 16
+_ROUNDING = 1e-6
 
 
 def usable(vector: Column) -> Column:
@@ -34,12 +39,13 @@ def _unit_rows(vectors: pd.Series, width: int) -> np.ndarray:
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
-def _positions(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Place of every pivot (column) in each vector's order, nearest first."""
-    order = np.argsort(-(rows @ pivots.T), axis=1, kind="stable")
+def _positions(rows: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every pivot (column) in each vector's order, nearest first, and its angle to the vector."""
+    cosines = rows @ pivots.T
+    order = np.argsort(-cosines, axis=1, kind="stable")
     out = np.empty(order.shape, np.int16)
     np.put_along_axis(out, order, np.arange(len(pivots), dtype=np.int16)[None], axis=1)
-    return out
+    return out, np.arccos(cosines.clip(-1, 1))
 
 
 def choose_pivots(vectors: DataFrame, count: int, width: int) -> np.ndarray:
@@ -63,16 +69,26 @@ def search_part(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, querie
     nth = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     keep = np.sort(by_group[nth <= k])
     ids, rows = ids[keep], rows[keep]
-    files = np.ascontiguousarray(_positions(rows, pivots).T)
+    files, angles = (np.ascontiguousarray(x.T) for x in _positions(rows, pivots))
     found = []
-    for query_id, query, place in zip(query_ids.tolist(), queries, _positions(queries, pivots)):
+    for query_id, query, place, angle in zip(query_ids.tolist(), queries, *_positions(queries, pivots)):
         near = np.argsort(place)[:probes]
         footrule = np.abs(files[near] - place[near, None]).sum(axis=0, dtype=np.int32)
-        best = np.argsort(footrule, kind="stable")[: candidates + 1]
-        best = best[ids[best] != query_id]
-        scores = (rows[best] * query).sum(axis=1)
-        top = np.lexsort((ids[best], -scores))[:k]
-        found += [(query_id, int(ids[best[i]]), float(scores[i])) for i in top]
+        left = np.argsort(footrule, kind="stable")
+        left = left[ids[left] != query_id]
+        # Two vectors are at least as far apart as their angles to any pivot differ.
+        near = near[:BOUND_PIVOTS]
+        apart = np.abs(angles[near] - angle[near, None]).max(axis=0)
+        highest = np.cos(np.maximum(apart - _ROUNDING, 0))
+        top, scores = left[:0], np.empty(0)
+        while len(left):
+            block, left = left[:candidates], left[candidates:]
+            top, scores = np.append(top, block), np.append(scores, (rows[block] * query).sum(axis=1))
+            best = np.lexsort((ids[top], -scores))[:k]
+            top, scores = top[best], scores[best]
+            if len(top) == k:
+                left = left[highest[left] >= scores[-1] - _ROUNDING]
+        found += [(query_id, int(ids[i]), float(score)) for i, score in zip(top, scores)]
     return found
 
 
@@ -85,8 +101,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     one. With fewer than ``k`` candidates all are returned.
 
     The index is split by a hash of the id into parts of about ``PART_VECTORS``, each with its own
-    inverted files, and the queries into blocks; every block visits every part. Each part compares
-    ``candidates`` vectors exactly, so small tables are searched in full.
+    inverted files, and the queries into blocks; every block visits every part. Vectors are compared
+    exactly, ``candidates`` at a time, until none of those left in the part can be among the nearest.
     """
     prepared = lambda df: df.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector")).where(
         usable(F.col("vector")))

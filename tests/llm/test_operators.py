@@ -242,6 +242,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {r.query_id for r in got} == set(range(0, 301, 50))
 
 
+def test_no_neighbour_is_lost_in_a_large_group_of_near_copies(spark):
+    """Made-up vectors in two parts of the index; a third of them differ only by a little noise."""
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(16_000, 32))
+    rows[::3] = rows[0] + 0.01 * rng.normal(size=rows[::3].shape)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(table, table.where("vec_id % 200 = 0")).collect()
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    for q in range(0, 16_000, 200):
+        scores = rows @ rows[q]
+        scores[q] = -2
+        found = [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)]
+        assert found == np.argsort(-scores)[:5].tolist()
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.where("false")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
