@@ -12,9 +12,9 @@ from tessera.llm.staging import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language has half of the words. The
-    language predicted for the others replaces a missing ``lang``."""
-    return language_id.keep_identified(docs, docs.select("text", "lang"), jobs.MIN_LANGUAGE_SHARE)
+    """Drop documents without a letter. The language with most of the words of the others replaces a
+    missing ``lang``."""
+    return language_id.keep_identified(docs, docs.select("text", "lang"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-MIN_LANGUAGE_SHARE = 0.5
 
 
 def tokenizer_file(name: str) -> str:

@@ -271,11 +271,11 @@ def predictions(text: Column, model, key: str) -> Column:
     return predict.asNondeterministic()(text)  # else filters on the result run it again
 
 
-def keep_identified(docs: DataFrame, labelled: DataFrame, min_share: float, **options) -> DataFrame:
-    """Documents (``text``, ``lang``) in which one language has at least ``min_share`` of the word
-    probabilities. A null ``lang`` is filled with the prediction; texts without a letter go."""
+def keep_identified(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
+    """Documents (``text``, ``lang``) with a language, however many they mix. A null ``lang`` is filled
+    with the prediction; texts without a letter go."""
     texts, labels = training_sample(labelled, options.pop("texts_per_language", 400), options.pop("sample_chars", 3000))
     model = docs.sparkSession.sparkContext.broadcast(fit_language_model(texts, labels, **options))
     rows = docs.withColumn("_found", predictions(F.col("text"), model, uuid.uuid4().hex))
-    kept = rows.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= min_share))
+    kept = rows.where(F.col("_found.lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)

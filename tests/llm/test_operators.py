@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import (host_reputation, language_id, line_dedup, packing, quality_rules, simhash, source_mixing,
                          substring_dedup, token_counts, vector_search)
 from tessera.llm.components import connected_components
@@ -183,6 +184,19 @@ def test_texts_without_letters_have_no_language(docs):
     assert all(got[i] == ("und", 0.0) for i in (5, 6, 7)) and got[0][0] == "en"
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    """Passages of real texts put together, as in documents that switch between languages."""
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    table = table.where("lang is not null and n_chars > 300").select("doc_id", "text", "lang")
+    first = {r.lang: " ".join(r.text.split()[:40]) for r in table.orderBy(F.desc("doc_id")).collect()}
+    names = sorted(first)[:3]
+    mixed = [(-1, " ".join(first[n] for n in names[:2]), None), (-2, " ".join(first[n] for n in names), None), (-3, "12 - 34", None)]
+    docs = table.unionByName(spark.createDataFrame(mixed, table.schema))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert len(names) == 3 and len(kept) == docs.count() - 1
+    assert kept[-1] in names[:2] and kept[-2] in names and -3 not in kept
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://WWW.Example.com/en/1?q", "http://example.com/en/", "https://a.net/fr/x#y", "http://bad.org/x", "http://good.org/x", None, "no url"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)] + [(100 + i, f"http://{'bad' if i % 2 else 'good'}.org/{i}", "x") for i in range(200)],
