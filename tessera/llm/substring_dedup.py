@@ -1,13 +1,13 @@
-"""Removal of long passages that occur more than once, found with a family of sparse suffix arrays.
+"""Removal of long passages that occur more than once, found with an index of selected byte grams.
 
 A window of ``length`` bytes is repeated if it starts anywhere else too. Consecutive windows share
-the smallest hash of the byte grams inside them; such a run of windows is one entry of a suffix
-array, sorted by that gram's hash. Equal windows always have equal grams, so a gram that occurs once
+the smallest hash of the byte grams inside them; such a run of windows is counted under that gram's
+hash. Equal windows always have equal grams, so a gram that occurs once
 settles its whole run, and one whose occurrences all have the same surroundings settles it too. What
 is left, mostly the edges of copied passages, is looked at again with longer grams, at last with
 grams as long as the window.
 
-New batches of documents get arrays of their own. Arrays of equal size are merged, so every entry
+Batches of documents get counts of their own. Those of equal size are added up, so every entry
 is merged a number of times that grows with the logarithm of the number of batches.
 """
 
