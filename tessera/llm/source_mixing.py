@@ -95,16 +95,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often each document is taken so that sources meet their target shares of all words.
 
-    Sources in order of code point, null last, get ``weights`` in turn. Returns ``doc_id``, ``size``
-    (words), ``source_size``, ``target`` (the source's words in the mix), ``copies`` and ``taken``
-    (``copies`` times ``size``). A document without words is never taken. Reruns give the same mix.
+    Sources in order of code point, null last, get ``weights`` in turn. Returns ``doc_id``,
+    ``text_hash``, ``size`` (words), ``source_size``, ``target`` (the source's words in the mix),
+    ``copies`` and ``taken`` (``copies`` times ``size``). A document without words is never taken, one
+    without an id is taken like any other. Reruns give the same mix.
 
-    Documents are settled in groups of about ``DOCS_PER_GROUP`` by a hash of their id, so that a
+    Documents are settled in groups of about ``DOCS_PER_GROUP`` by a hash of their id or text, so that a
     source with a third of all rows is spread over many tasks. Each group misses its share of the
     target by about one short document.
     """
     sized = stage(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                              word_count(F.col(text_col)).alias("size")), "sizes")
+                              F.xxhash64(text_col).alias("text_hash"), word_count(F.col(text_col)).alias("size")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = share_targets([r["source_size"] for r in sources],
@@ -115,23 +116,32 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     rows = sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
     copies = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("whole", F.floor(copies + _EPS)).withColumn("p", F.greatest(copies - F.col("whole"), F.lit(0.0)))
-    rows = rows.withColumn("g", F.pmod(F.xxhash64("doc_id"), F.col("groups")))
+    rows = rows.withColumn("g", F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash")), F.col("groups")))
 
     def draw(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "size"], ignore_index=True)
+        rows = rows.sort_values(["doc_id", "size", "text_hash"], ignore_index=True)
         rng = np.random.default_rng([seed, *map(int, key)])
         rows["copies"] = rows["whole"] + balanced_sample(rows["size"].to_numpy(), rows["p"].to_numpy(), rng)
-        return rows[["doc_id", "size", "source_size", "target", "copies"]]
+        return rows[["doc_id", "has_id", "text_hash", "size", "source_size", "target", "copies"]]
 
-    rows = rows.select("s", "g", "doc_id", "size", "source_size", "target", "whole", "p")
-    drawn = rows.groupBy("s", "g").applyInPandas(draw, "doc_id long, size long, source_size long, target double, copies long")
-    return drawn.withColumn("taken", F.col("copies") * F.col("size"))
+    # A null among the ids would make pandas round them all to floating point.
+    rows = rows.withColumn("has_id", F.col("doc_id").isNotNull()).withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
+    rows = rows.select("s", "g", "doc_id", "has_id", "text_hash", "size", "source_size", "target", "whole", "p")
+    drawn = rows.groupBy("s", "g").applyInPandas(
+        draw, "doc_id long, has_id boolean, text_hash long, size long, source_size long, target double, copies long")
+    return drawn.select(F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"), "text_hash", "size", "source_size",
+                        "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: every document as often as ``mix`` takes it, in the columns of ``docs``. Rows
-    that repeat an id are each taken as often as the one of them taken most."""
-    taken = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    rows = docs.join(taken, "doc_id")
+    """The mixed corpus: every document as often as ``mix`` takes it, in the columns of ``docs``.
+
+    Documents are told apart by id, which may be null, and by the hash of their text if ``mix`` has it.
+    Rows that repeat both are each taken as often as the one of them taken most.
+    """
+    known = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
+    keys = [c for c in known if c in mix.columns]
+    taken = mix.where("copies > 0").groupBy(*[F.col(c).alias(f"_{c}") for c in keys]).agg(F.max("copies").alias("_copies"))
+    rows = docs.join(taken, [known[c].eqNullSafe(F.col(f"_{c}")) for c in keys])
     times = F.explode(F.expr("sequence(1, _copies)")).alias("_copy")
     return rows.select(*[rows[c] for c in docs.columns], times).select(*docs.columns)

@@ -243,6 +243,18 @@ def test_mixed_corpus_repeats_each_row_as_the_mix_says(spark):
     assert got.columns == table.columns and Counter(r.text for r in got.collect()) == {"a": 4, "b": 3}
 
 
+def test_mixed_corpus_has_documents_without_an_id_and_texts_that_share_one(spark):
+    big = 2**60
+    rows = [(None if i % 3 == 0 else big + i // 2, prose(i, 1 + i % 37), "s") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = source_mixing.mix_sources(table, weights=(1,))
+    assert {(r.doc_id, r.copies) for r in mix.collect()} == {(r[0], 1) for r in rows}
+    assert sorted(map(str, source_mixing.repeat_documents(table, mix).collect())) == sorted(map(str, table.collect()))
+    table = table.withColumn("source", F.when(F.length("text") % 2 == 0, "a").otherwise("b"))
+    mix = source_mixing.mix_sources(table)
+    assert source_mixing.repeat_documents(table, mix).count() == mix.agg(F.sum("copies")).first()[0]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)] + [(i, [1.0] * 8) for i in range(300, 330)]
