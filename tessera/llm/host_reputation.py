@@ -9,7 +9,7 @@ is known of its domain. A page is blocked only if even the lower bound of its ho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ DEFAULT_RULES: Sequence[Rule] = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
+#: Suffixes of several labels below which sites of different owners are registered. These are common
+#: ones; the public suffix list has them all.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "ne.jp",
+            "or.jp", "co.kr", "com.br", "com.ar", "com.mx", "com.cn", "com.tw", "com.hk", "com.sg", "com.tr", "co.il")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,9 +49,15 @@ def matching_rule(rules: Sequence[Rule], host: Column, path: Column, out: str) -
     return found
 
 
-def _levels(host: Column) -> list[Column]:
-    """The names a host's counts are added up under: its last label and its last two labels."""
-    return [F.substring_index(host, ".", -1).alias("suffix"), F.substring_index(host, ".", -2).alias("domain")]
+def _levels(host: Column, suffixes: Collection[str]) -> list[Column]:
+    """The names a host's counts are added up under: its suffix, which is the longest of ``suffixes``
+    that it ends in or else its last label, and its domain, which has one label more."""
+    last = lambda n: F.substring_index(host, ".", -n)
+    suffix, domain = last(1), last(2)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        below = last(n).isin(sorted(s for s in suffixes if s.count(".") + 1 == n))
+        suffix, domain = F.when(below, last(n)).otherwise(suffix), F.when(below, last(n + 1)).otherwise(domain)
+    return [suffix.alias("suffix"), domain.alias("domain")]
 
 
 def _strength(units: DataFrame) -> tuple[float | None, float]:
@@ -68,7 +78,7 @@ def _strength(units: DataFrame) -> tuple[float | None, float]:
     return rate, 1 / alike - 1
 
 
-def host_reputations(outcomes: DataFrame) -> DataFrame:
+def host_reputations(outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """Posterior of each host's bad rate from ``outcomes`` (``host``, ``bad`` 0/1): ``host``, ``n``,
     ``rate`` and ``spread`` (posterior mean and standard deviation).
 
@@ -79,7 +89,7 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     """
     hosts = outcomes.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    hosts = hosts.select("host", *_levels(F.col("host")), "n", "bad")
+    hosts = hosts.select("host", *_levels(F.col("host"), suffixes), "n", "bad")
     above, key = None, None
     for names in (["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]):
         units = hosts.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -94,7 +104,8 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
-               max_rate: float = 0.5, z: float = 1.645, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+               max_rate: float = 0.5, z: float = 1.645, id_col: str = "page_id", url_col: str = "url",
+               suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """Verdict on every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate``,
     ``bad_rate_low``.
 
@@ -102,11 +113,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = DE
     blocked if the lower bound of its host's bad rate, ``z`` deviations below the mean, is above
     ``max_rate``. A host without labels, an empty one included, is judged by its domain, suffix or the
     overall rate. Without any labels there are no bounds, and all pages are allowed.
+    ``suffixes`` are those of several labels, in lower case, whose sites do not belong together.
     """
     url = F.col(url_col)
     seen = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
     labelled = seen.join(outcomes.select("page_id", "bad"), "page_id", "left").select("host", "bad")
-    known = host_reputations(labelled).select(
+    known = host_reputations(labelled, suffixes).select(
         "host", F.col("rate").alias("bad_rate"), (F.col("rate") - z * F.col("spread")).alias("bad_rate_low"))
     judged = seen.join(known, "host", "left")
     host, path = F.col("host"), F.col("path")

@@ -222,6 +222,16 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert len(unlabelled) == 203 and all((r.verdict, r.bad_rate) == ("allow", None) for r in unlabelled)
 
 
+def test_sites_below_a_suffix_of_two_labels_are_judged_apart(spark):
+    """Made-up hosts: all labelled pages of one site are bad, all of the other are good."""
+    urls = {i: f"http://h{i % 10}.{'bad' if i % 2 else 'good'}.co.uk/{i}" for i in range(200)}
+    urls |= {200: "http://new.bad.co.uk/", 201: "http://new.good.co.uk/"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, i % 2) for i in range(200)], "page_id long, bad int")
+    got = {r.page_id: r for r in host_reputation.judge_urls(pages, outcomes).collect()}
+    assert got[201].bad_rate < 0.1 and got[200].bad_rate > 0.9 and got[200].verdict == "block"
+
+
 def test_source_shares_stop_at_the_cap():
     assert source_mixing.share_targets([10, 1000, 500], [5, 2, 1], 3) == pytest.approx([30, 986.6666667, 493.3333333])
     assert source_mixing.share_targets([], [], 3) == [] and source_mixing.share_targets([0, 0], [5, 2], 3) == [0, 0]
