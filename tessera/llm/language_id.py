@@ -25,7 +25,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 18
 LEXICON_WORDS = 2000
 CACHE_ENTRIES = 400_000
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]{1,40}")
 _BLOCK = 32
 _CHUNK_WORDS = 100_000
 
@@ -39,13 +39,14 @@ class LanguageModel:
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words: runs of letters."""
+    """Lower-case words: runs of letters. Runs of over 40, as in texts without spaces, are split into
+    pieces, so that all of the text is labelled."""
     return _WORD.findall(text.lower()) if text else []
 
 
 def word_features(word: str, lexicons: dict[str, list[int]]) -> list[int]:
     """Hash buckets of a word's features."""
-    w = f"^{word[:40]}$"
+    w = f"^{word}$"
     names = [f"p{w[:i]}" for i in (2, 3, 4)] + [f"s{w[-i:]}" for i in (2, 3, 4, 5)]
     names += [w[i : i + n] for n in (2, 3) for i in range(len(w) - n + 1)]
     names += [f"l{i}" for i in lexicons.get(word, ())]

@@ -197,6 +197,16 @@ def test_texts_in_several_languages_are_kept(spark):
     assert kept[-1] in names[:2] and kept[-2] in names and -3 not in kept
 
 
+def test_text_without_spaces_is_judged_as_a_whole(spark):
+    """Real texts without their spaces: the start is in another language than the rest."""
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    rows = table.where("lang in ('en', 'fr') and n_chars > 1000").orderBy("doc_id").limit(200).collect()
+    model = language_id.fit_language_model([r.text for r in rows[20:]], [r.lang for r in rows[20:]], chains=3000)
+    en, fr = ("".join(language_id.words_of(next(r.text for r in rows if r.lang == name))) for name in ("en", "fr"))
+    got = language_id.WordScores(model).predict([en[:60] + fr[:600], fr[:60] + en[:600]])
+    assert [name for name, _ in got] == ["fr", "en"]
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://WWW.Example.com/en/1?q", "http://example.com/en/", "https://a.net/fr/x#y", "http://bad.org/x", "http://good.org/x", None, "no url"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)] + [(100 + i, f"http://{'bad' if i % 2 else 'good'}.org/{i}", "x") for i in range(200)],
