@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (host_reputation, language_id, line_dedup, packing, quality_rules, simhash, source_mixing,
-                         substring_dedup, token_counts, vector_search)
+from tessera.llm import (alignment, host_reputation, language_id, license_scan, line_dedup, packing, phrases, quality_rules,
+                         simhash, source_mixing, substring_dedup, token_counts, vector_search)
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+#: Wordings that are reported at every place, with their labels.
+LICENSE_PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
 
 def tokenizer_file(name: str) -> str:
@@ -87,3 +89,28 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece tokenizer line up in each document."""
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences found in each document, and the places of the wordings in ``LICENSE_PHRASES``."""
+    scanned = license_scan.scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_PHRASES)
+    base = F.filter("found", lambda f: f["phrase"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["label"]))), ",")
+
+    return scanned.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.get(base, F.lit(0))["start"].alias("first_word"),
+                          F.array_max(F.transform(base, lambda f: f["start"])).alias("last_word"), labels(base).alias("base_labels"),
+                          labels(F.col("found")).alias("labels"),
+                          F.coalesce(F.array_max(F.transform("found", lambda f: f["score"])), F.lit(0.0)).alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two to four words that belong together most firmly."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
