@@ -12,8 +12,10 @@ Python worker aligns a word once and keeps the result.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,7 @@ from tessera.llm.worker_state import worker_state
 
 #: A space after which a word begins and before which one ended. The tokenizers never join tokens across it.
 BOUNDARY = re.compile(r" (?<=[^ ] )(?=\S)")
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 600_000
 LONGEST_CACHED = 64
 #: Links counted more often than one in this many go to every task; there can't be more of them.
 FREQUENT_PAIRS = 1 << 17
@@ -62,17 +64,17 @@ def same_bytes(a: list[bytes], b: list[bytes], byte_ids: Iterable[int] = ()) ->
 
 
 class Aligned(NamedTuple):
-    """One word or text: its groups as ``a1,a2|b1``, joined by ``;``, and the links at their ends."""
+    """One text: its groups as ``a1,a2|b1``, joined by ``;``, and the links at their ends."""
 
     groups: str
     n_a: int
     n_b: int
-    same: bytes  # ids of the first tokenizer, unsigned 32-bit, for one-to-one groups of the same bytes
-    other: bytes  # pairs of ids of all other groups, 64-bit, the first tokenizer's id in the upper half
+    same: np.ndarray  # ids of the first tokenizer whose link is to the id of the same bytes
+    other: np.ndarray  # all other links, the first tokenizer's id in the upper half of 64 bits
 
 
 class Aligner:
-    """Aligns texts, each with a space in front, and remembers their words."""
+    """Aligns texts, each with a space in front, and remembers the tokens of their words."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
         self.a = Tokenizer.from_str(tokenizer_json)
@@ -81,56 +83,60 @@ class Aligner:
         self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_a, self.bytes_b = byte_level_bytes(self.a), piece_bytes(self.b)
-        self.same = same_bytes(self.bytes_a, self.bytes_b, filter(self.b.is_byte, range(len(self.bytes_b)))).tolist()
-        self.words: dict[str, Aligned | None] = {}
-
-    def align(self, word: str, a: list[int], b: list[int]) -> Aligned | None:
-        """Groups of the tokens of " " + ``word``; none if either side has other bytes."""
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        self.size_a, self.size_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
+        self.same = same_bytes(self.bytes_a, self.bytes_b, filter(self.b.is_byte, range(len(self.bytes_b))))
+        # Ids as they are written inside and at the end of a group, of the first tokenizer and then of the second.
+        self.written = np.array([f"{i}{mark}" for ids, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))
+                                 for mark in marks for i in range(len(ids))], object)
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _tokens(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, bytes] | None:
+        """Ids of both sides for " " + ``word``; none if either has other bytes."""
         data = b" " + word.encode()
-        if b"".join(parts_a) != data or b"".join(parts_b) != data:
+        if b"".join([self.bytes_a[i] for i in a]) != data or b"".join([self.bytes_b[i] for i in b]) != data:
             return None
-        groups, same, other = [], [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(parts_a[0]), len(parts_b[0])
-        while True:
-            if end_a < end_b:
-                i += 1
-                end_a += len(parts_a[i])
-            elif end_b < end_a:
-                j += 1
-                end_b += len(parts_b[j])
-            else:
-                if i == first_a and j == first_b and self.same[a[i]] == b[j]:
-                    same.append(a[i])
-                    groups.append(f"{a[i]}|{b[j]}")
-                else:
-                    other.append(a[i] << 32 | b[j])
-                    groups.append(",".join(map(str, a[first_a : i + 1])) + "|" + ",".join(map(str, b[first_b : j + 1])))
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    break
-                first_a, first_b = i, j
-                end_a += len(parts_a[i])
-                end_b += len(parts_b[j])
-        return Aligned(";".join(groups), len(a), len(b), np.array(same, np.uint32).tobytes(), np.array(other, np.int64).tobytes())
-
-    def texts(self, texts: Iterable[str | None]) -> Iterator[Aligned | None]:
+        return array("i", a).tobytes(), array("i", b).tobytes()
+
+    def texts(self, texts: Sequence[str | None]) -> list[Aligned | None]:
         """Alignment of each text; none for null, empty and texts whose tokens have other bytes."""
         cut = [BOUNDARY.split(t) if t else [] for t in texts]
         if len(self.words) > CACHE_ENTRIES:
             self.words.clear()
         new = list({w for words in cut for w in words if w not in self.words})
-        found = dict(zip(new, map(self.align, new, (e.ids for e in self.a.encode_batch([" " + w for w in new], add_special_tokens=False)),
+        found = dict(zip(new, map(self._tokens, new, (e.ids for e in self.a.encode_batch([" " + w for w in new], add_special_tokens=False)),
                                   self.b.encode(new, num_threads=1)))) if new else {}
-        self.words.update((w, x) for w, x in found.items() if len(w) <= LONGEST_CACHED)
-        for words in cut:
-            parts = [self.words[w] if w in self.words else found[w] for w in words]
-            if not parts or None in parts:
-                yield None
-                continue
-            groups, n_a, n_b, same, other = zip(*parts)
-            yield Aligned(";".join(groups), sum(n_a), sum(n_b), b"".join(same), b"".join(other))
+        self.words.update(found)
+        tokens = [[self.words[w] for w in words] for words in cut]
+        for word in found:
+            if len(word) > LONGEST_CACHED:
+                del self.words[word]
+        whole = [i for i, parts in enumerate(tokens) if parts and None not in parts]
+        aligned: list[Aligned | None] = [None] * len(cut)
+        if whole:
+            sides = ([b"".join([p[side] for p in tokens[i]]) for i in whole] for side in (0, 1))
+            for i, result in zip(whole, self._align(*sides)):
+                aligned[i] = result
+        return aligned
+
+    def _align(self, a: list[bytes], b: list[bytes]) -> Iterator[Aligned]:
+        """Align the ids of several texts, each side of a text having the same bytes, in one go."""
+        stops_a, stops_b = (np.cumsum([len(x) // 4 for x in side]) for side in (a, b))
+        a, b = (np.frombuffer(b"".join(side), np.int32) for side in (a, b))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        last_a = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
+        last_b = ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        close_a, close_b = np.flatnonzero(last_a), np.flatnonzero(last_b)
+        # In writing, a token comes after all of its own side so far and the other side's earlier groups.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, close_b + 1)[np.cumsum(last_a) - last_a]] = a + last_a * len(self.size_a)
+        order[np.arange(len(b)) + (close_a + 1)[np.cumsum(last_b) - last_b]] = b + 2 * len(self.size_a) + last_b * len(self.size_b)
+        links_a, links_b = a[close_a].astype(np.int64), b[close_b]
+        same, pairs = self.same[links_a] == links_b, links_a << 32 | links_b
+        from_a = from_b = from_group = 0
+        for to_a, to_b, to_group in zip(stops_a, stops_b, np.searchsorted(close_a, stops_a)):
+            groups, links = "".join(self.written[order[from_a + from_b : to_a + to_b]]), slice(from_group, to_group)
+            yield Aligned(groups[:-1], to_a - from_a, to_b - from_b, links_a[links][same[links]], pairs[links][~same[links]])
+            from_a, from_b, from_group = to_a, to_b, to_group
 
 
 def _blocks(texts: pd.Series, size: int = 1 << 20) -> Iterator[list[str | None]]:
@@ -164,14 +170,15 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     share = docs.sparkSession.sparkContext.broadcast
     sources = share(files)
     aligner = Aligner(*files)
-    same, size_a, size_b = np.array(aligner.same), len(aligner.bytes_a), len(aligner.bytes_b)
+    same, size_a, size_b = aligner.same, len(aligner.bytes_a), len(aligner.bytes_b)
 
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps the cores busy
         mine = worker_state(f"alignment {hash(sources.value)}", lambda: Aligner(*sources.value))
         for batch in batches:
             at = 0
             for block in _blocks(batch["text"]):
-                rows = [(x.n_a, x.n_b, hashlib.sha256(x.groups.encode()).hexdigest(), x.same, x.other) if x else (0, 0, "", b"", b"")
+                rows = [(x.n_a, x.n_b, hashlib.sha256(x.groups.encode()).hexdigest(), x.same.astype(np.uint32).tobytes(), x.other.tobytes()) if x else (0, 0, "", b"", b"")
                         for x in mine.texts(block)]
                 out = pd.DataFrame(rows, columns=["n_a", "n_b", "groups_sha256", "same", "other"])
                 out.insert(0, "doc_id", batch["doc_id"].iloc[at : at + len(block)].array)

@@ -67,7 +67,7 @@ ALIGNER = alignment.Aligner(open(FIRST, encoding="utf-8").read(), open(SECOND, "
 @settings(deadline=None, max_examples=300)
 @given(st.text(st.one_of(st.sampled_from(" \t\n▁'.a1éx  \x1c"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_words_are_cut_apart_safely(text):
-    found = next(ALIGNER.texts([text]))
+    found = ALIGNER.texts([text])[0]
     a, b = tokens(text)
     want = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups(a, b))
     assert (found.groups if found else "") == want
