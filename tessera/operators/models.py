@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,19 @@ def train_dense_classifier(
     return dense_classifier(n_features, n_classes, hidden, max_iter, seed, label=label).fit(data)
 
 
+def train_head(train: DataFrame, n_features: int, n_classes: int, hidden: Sequence[int], max_iter: int, seed: int = 42,
+               features: str = "features", label: str = "label") -> PipelineModel:
+    """Fit scaling and a perceptron on features that another model computed (an array column)."""
+    data = with_feature_vector(spread_rows(train.select(features, F.col(label).cast("double").alias(label)), features), features)
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="features_vec", outputCol="scaled")
+    return Pipeline(stages=[scaler, dense_classifier(n_features, n_classes, hidden, max_iter, seed, "scaled", label)]).fit(data)
+
+
+def head_predictions(head: PipelineModel, df: DataFrame, features: str = "features") -> DataFrame:
+    """``df`` with the class that a fitted head predicts."""
+    return head.transform(with_feature_vector(df, features)).withColumn("prediction", F.col("prediction").cast("int"))
+
+
 def mlp_predict_fn(model: MultilayerPerceptronClassificationModel) -> Callable[[], Callable]:
     """A ``predict_batch_udf`` factory reproducing the fitted perceptron in NumPy: affine layers
     with sigmoid between them; the output is the last affine layer (the raw class scores).

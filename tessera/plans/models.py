@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import arrays as A
@@ -44,6 +44,14 @@ NOISE_KINDS = ("semantic", "syntactic")
 SWEEP_LEVELS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5)
 COMPARE_LEVEL = 0.2
 COMPARED = (("clean", 0.0), *((kind, COMPARE_LEVEL) for kind in NOISE_KINDS))
+# Settings tried for the text classifier: vocabulary sizes and ids per text.
+TUNED_VOCABULARIES = (1000, 5000, 10000)
+TUNED_LENGTHS = (50, 100, 200)
+# Parts of the cross-validation of the survival classifier.
+FOLDS = 5
+# Optimizer iterations and hidden width of a classifier head on a supplied network's features.
+HEAD_ITERS = 40
+HEAD_HIDDEN = (512,)
 # Longest text, in tokens, of each length bucket but the last, which is open.
 LENGTH_BUCKETS = (25, 50, 100, 200, 400)
 
@@ -118,6 +126,31 @@ def score_images_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(score_images(tensors, model), f"{base}/scores")
 
 
+def network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid image as input of a supplied network: ``features`` are its values, normalised with the
+    published constants, channel first."""
+    plane = IM.HEIGHT * IM.WIDTH
+    values = A.scale_pixels(A.hwc_to_chw("pixels", IM.HEIGHT, IM.WIDTH, IM.CHANNELS))
+    values = A.normalize_channels(values, A.IMAGE_CHANNEL_MEAN, A.IMAGE_CHANNEL_STD, IM.CHANNELS, plane=plane)
+    return IM.load_valid(spark, data_dir).select("image_id", "label", "split", values.alias("features"))
+
+
+def train_head_on(spark: SparkSession, data_dir: str, make_features: Callable[[], Callable], n_features: int) -> DataFrame:
+    """Train a classifier head on the features that a supplied network's layers give for each image, save
+    it, and predict every valid test image. The network's own weights stay as they are.
+
+    ``make_features`` is like ``make_predict`` of ``score_images_with``, its function returning rows x
+    ``n_features``. Features are standardised with the training images' mean and deviation."""
+    base = new_output_dir(spark, "train_head")
+    images = M.score_batches(network_inputs(spark, data_dir), make_features, N_FEATURES, n_features, SCORE_BATCH, out="values")
+    images = write_parquet(images.select("image_id", "label", "split", F.col("values").alias("features")), f"{base}/features")
+    train = images.where((F.col("split") == "train") & F.col("label").between(0, IM.NUM_CLASSES - 1))
+    head = M.train_head(train, n_features, IM.NUM_CLASSES, HEAD_HIDDEN, HEAD_ITERS, SEED)
+    head.write().save(f"{base}/head")
+    test = images.where(F.col("split") == "test").select("image_id", "label", "features")
+    return write_parquet(M.head_predictions(head, test).select("image_id", "label", "prediction"), f"{base}/predictions")
+
+
 def score_images_with(spark: SparkSession, data_dir: str, make_predict: Callable[[], Callable], n_outputs: int = IM.NUM_CLASSES,
                       batch_size: int = SCORE_BATCH) -> DataFrame:
     """Score every valid image of both splits with a model that the caller supplies.
@@ -125,10 +158,7 @@ def score_images_with(spark: SparkSession, data_dir: str, make_predict: Callable
     ``make_predict`` is called once in each Python worker, loads the model there and returns a function
     from a batch (rows x values: normalised with the published constants, channel first) to scores
     (rows x ``n_outputs``)."""
-    plane = IM.HEIGHT * IM.WIDTH
-    values = A.scale_pixels(A.hwc_to_chw("pixels", IM.HEIGHT, IM.WIDTH, IM.CHANNELS))
-    values = A.normalize_channels(values, A.IMAGE_CHANNEL_MEAN, A.IMAGE_CHANNEL_STD, IM.CHANNELS, plane=plane)
-    images = IM.load_valid(spark, data_dir).select("image_id", values.alias("features"))
+    images = network_inputs(spark, data_dir).select("image_id", "features")
     return M.score_batches(images, make_predict, N_FEATURES, n_outputs, batch_size).select("image_id", "scores", "prediction")
 
 
@@ -201,6 +231,51 @@ def text_length_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("rows", "texts")
 
 
+def text_leakage_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on test texts whose tokens some training text has too, and on the others, to see how far
+    repeated texts flatter the classifier."""
+    split, _, seqs, _, model = fit_text(spark, data_dir, new_output_dir(spark, "text_leakage_accuracy"))
+    predicted = M.text_scores(model, seqs.where(F.col("split") == "test")).select(C.KEY, "label", "prediction")
+    texts = split.select(C.KEY, "split", F.sha2(F.to_json("tokens"), 256).alias("digest"))  # of all tokens, in order
+    known = texts.where(F.col("split") == "train").select("digest").distinct().withColumn("seen", F.lit(True))
+    test = texts.where(F.col("split") == "test").join(known, "digest", "left").select(C.KEY, F.coalesce("seen", F.lit(False)).alias("seen"))
+    return metrics.accuracy(predicted.join(test, C.KEY), ["seen"]).withColumnRenamed("rows", "texts")
+
+
+def shortened(ids: str, vocab_size: int, max_length: int) -> Column:
+    """Encoded sequences as a smaller vocabulary and a shorter length would have given them: the most
+    frequent tokens have the lowest ids, whatever the vocabulary's size."""
+    return F.transform(F.slice(ids, 1, max_length), lambda i: F.when(i < vocab_size, i).otherwise(X.UNK_ID))
+
+
+def tune_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the text classifier's vocabulary size and sequence length by its accuracy on the validation
+    texts, and test only the chosen model, which is saved with its vocabulary.
+
+    Texts are encoded once, with the largest vocabulary and length; the other settings are cut from that."""
+    base = new_output_dir(spark, "tune_text_classifier")
+    split = C.labelled_split(spark, data_dir)
+    vocab = X.build_vocabulary(split.where(F.col("split") == "train"), max(TUNED_VOCABULARIES), C.KEY)
+    seqs = write_parquet(X.encode_sequences(split, vocab, max(TUNED_LENGTHS), C.KEY, keep=("split", "label")), f"{base}/sequences")
+    tried, chosen = [], None
+    for size in TUNED_VOCABULARIES:
+        for length in TUNED_LENGTHS:
+            texts = seqs.withColumn("ids", shortened("ids", size, length))
+            history, model = M.text_fit_history(texts.where(F.col("split") == "train"), {"val": texts.where(F.col("split") == "val")},
+                                                TEXT_EPOCHS, TEXT_ITERS_PER_EPOCH, TEXT_REG, every_epoch=False)
+            found = history.first()
+            tried.append((size, length, found["accuracy"] if found else None))
+            if chosen is None or (tried[-1][2] or 0.0) > (chosen[0][2] or 0.0):
+                chosen = tried[-1], model, texts
+    best, model, texts = chosen
+    model.write().save(f"{base}/model")
+    vocab.where(F.col("token_id") < best[0]).write.parquet(f"{base}/vocabulary")
+    tested = metrics.accuracy(M.text_scores(model, texts.where(F.col("split") == "test"))).first()
+    rows = [(*setting, setting == best, tested["accuracy"] if setting == best else None) for setting in tried]
+    return write_parquet(spark.createDataFrame(rows, "vocab_size int, max_length int, val_accuracy double, chosen boolean, test_accuracy double"),
+                         f"{base}/results")
+
+
 def noisy_sequences(split: DataFrame, vocab: DataFrame, conditions: Sequence[tuple[str, float]], part: str = "test") -> DataFrame:
     """Texts of one part of the split under each ``(noise_type, level)`` condition, noised before
     encoding with the training vocabulary; ``clean`` adds no noise. Labels stay as given. Each text is
@@ -321,21 +396,68 @@ def evaluate_robustness(spark: SparkSession, data_dir: str, base: str) -> DataFr
 # --- survival classifier ------------------------------------------------------------------------
 
 
+@dataclass
+class SurvivalRun:
+    """A fitted survival classifier with the preprocessing values that it needs."""
+
+    fitted: P.Fitted
+    model: PipelineModel
+
+    def predict(self, passengers: DataFrame, keep: Sequence[str] = ("Survived",)) -> DataFrame:
+        """Probability of survival and prediction for current passengers, from these alone. ``keep``
+        names columns to carry along, as they are but for those that the model standardises."""
+        completed = P.complete(passengers, P.LIBRARY, self.fitted.medians, self.fitted.port)
+        carried = [c for c in keep if c not in P.LIBRARY_COLUMNS]
+        scored = self.model.transform(P.encode_completed(completed, self.fitted, P.LIBRARY, keep=(P.KEY, *carried)))
+        survives = vector_to_array("probability")[1]
+        return scored.select(P.KEY, *keep, survives.alias("probability"), (survives > 0.5).cast("int").alias("prediction"))
+
+
+def fit_survival(train: DataFrame, base: str) -> SurvivalRun:
+    """Fit preprocessing and classifier on current passengers alone and save both below ``base``."""
+    fitted, completed = P.fit_preprocessing(train, P.LIBRARY, f"{base}/stages")
+    fitted.save(f"{base}/preprocessing")
+    ready = P.encode_completed(completed, fitted, P.LIBRARY)
+    model = M.tabular_classifier([c for c in ready.columns if c != "Survived"], "Survived").fit(ready)
+    model.write().save(f"{base}/model")
+    return SurvivalRun(fitted, model)
+
+
+def load_survival(spark: SparkSession, base: str) -> SurvivalRun:
+    """Read back what ``fit_survival`` saved."""
+    return SurvivalRun(P.Fitted.load(spark, f"{base}/preprocessing", P.LIBRARY), PipelineModel.load(f"{base}/model"))
+
+
+def fit_survival_split(spark: SparkSession, data_dir: str, base: str) -> tuple[SurvivalRun, DataFrame]:
+    """Fit on the first 70% of the current passengers, saved below ``base``; also returns the last 15%."""
+    cur = write_parquet(P.load_current(spark, data_dir), f"{base}/current")
+    split = S.label_splits(cur, P.KEY)
+    return fit_survival(split.where(F.col("split") == "train"), base), split.where(F.col("split") == "test")
+
+
 def train_survival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a survival classifier on the first 70% of the current passengers and predict the last 15%.
 
     Medians, port, codes, categories and scaling come from the training passengers alone and are saved
     beside the model."""
     base = new_output_dir(spark, "train_survival_classifier")
-    cur = write_parquet(P.load_current(spark, data_dir), f"{base}/current")
-    split = S.label_splits(cur, P.KEY)
-    fitted, train = P.fit_preprocessing(split.where(F.col("split") == "train"), P.LIBRARY, f"{base}/stages")
-    fitted.save(f"{base}/preprocessing")
-    train = P.encode_completed(train, fitted, P.LIBRARY)
-    model = M.tabular_classifier([c for c in train.columns if c != "Survived"], "Survived").fit(train)
-    model.write().save(f"{base}/model")
-    test = P.complete(split.where(F.col("split") == "test"), P.LIBRARY, fitted.medians, fitted.port)
-    scored = model.transform(P.encode_completed(test, fitted, P.LIBRARY, keep=(P.KEY,)))
-    survives = vector_to_array("probability")[1]
-    return write_parquet(scored.select(P.KEY, "Survived", survives.alias("probability"), (survives > 0.5).cast("int").alias("prediction")),
-                         f"{base}/predictions")
+    run, test = fit_survival_split(spark, data_dir, base)
+    return write_parquet(run.predict(test), f"{base}/predictions")
+
+
+def cross_validate_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the survival classifier: every current passenger is predicted by a
+    model that saw neither the passenger nor anyone with the same ticket.
+
+    Folds follow a hash of the ticket. The accuracy of each fold and their mean (``fold`` null) are written
+    beside the predictions."""
+    base = new_output_dir(spark, "cross_validate_survival")
+    fold = F.pmod(F.xxhash64("Ticket"), F.lit(FOLDS)).cast("int")
+    cur = write_parquet(P.load_current(spark, data_dir).withColumn("fold", fold), f"{base}/current")
+    for k in range(FOLDS):
+        run = fit_survival(cur.where(F.col("fold") != k).drop("fold"), f"{base}/fold-{k}")
+        run.predict(cur.where(F.col("fold") == k), ("fold", "Survived")).write.mode("append").parquet(f"{base}/predictions")
+    found = spark.read.parquet(f"{base}/predictions")
+    folds = metrics.accuracy(found, ["fold"], "Survived").select("fold", "accuracy")
+    folds.unionByName(folds.select(F.lit(None).cast("int").alias("fold"), F.avg("accuracy").alias("accuracy"))).write.parquet(f"{base}/accuracy")
+    return found

@@ -173,6 +173,13 @@ class Fitted:
         values = json.dumps({"port": self.port, "categories": self.categories, "scaling": self.scaling})
         self.medians.sparkSession.createDataFrame([(values,)], "fitted string").write.text(f"{path}/values")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, prof: TabularProfile) -> Fitted:
+        """Read back what ``save`` wrote for a profile."""
+        values = json.loads(spark.read.text(f"{path}/values").first()["value"])
+        codes = small_side(spark.read.parquet(f"{path}/sex_codes")) if prof.sex_encoding == "label" else None
+        return cls(small_side(spark.read.parquet(f"{path}/age_medians")), values["port"], codes, values["categories"], values["scaling"])
+
 
 def complete(df: DataFrame, prof: TabularProfile, medians: DataFrame, port: str | None) -> DataFrame:
     """Fill ages and ports from fitted values and add the derived columns."""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tessera.functions.arrays import predict_class
 from tessera.operators import text as X
 from tessera.operators.training_log import EPOCH_KEYS
+from tessera.plans.models import SurvivalRun, fit_survival_split, load_survival
 from tessera.session import new_output_dir
 from tessera.sources.tables import read_table
 from tessera.streaming.common import (
@@ -29,14 +30,18 @@ SCORE_LATENESS = "36 hours"
 # --- passengers: upsert -------------------------------------------------------------------------
 
 
-def passengers_upsert_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep the latest loaded version of each passenger in the state store; every batch appends
-    the passengers it changed to the change log at ``out``. An older version arriving late never
-    wins, because the state holds the maximum ``loaded_at`` seen."""
+def latest_passengers(stream: DataFrame) -> DataFrame:
+    """The latest loaded version of each passenger, kept in the state store. An older version arriving
+    late never wins, because the state holds the maximum ``loaded_at`` seen."""
     others = [c for c in stream.columns if c not in ("PassengerId", "loaded_at")]
     latest = stream.groupBy("PassengerId").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
-    rows = latest.select(*[F.col("PassengerId") if c == "PassengerId" else F.col("r." + c).alias(c) for c in stream.columns])
-    run_until_caught_up(rows.writeStream.outputMode("update").foreachBatch(change_log_writer(out)), checkpoint)
+    return latest.select(*[F.col("PassengerId") if c == "PassengerId" else F.col("r." + c).alias(c) for c in stream.columns])
+
+
+def passengers_upsert_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Maintain the latest version of each passenger; every batch appends the passengers it changed to the
+    change log at ``out``."""
+    run_until_caught_up(latest_passengers(stream).writeStream.outputMode("update").foreachBatch(change_log_writer(out)), checkpoint)
 
 
 def passengers_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,35 @@ def passengers_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_change_log(spark, f"{base}/changes", stream.schema, ["PassengerId"])
 
 
+SURVIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("PassengerId", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("probability", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+    ]
+)
+
+
+def survival_scores_stream(stream: DataFrame, run: SurvivalRun, out: str, checkpoint: str) -> None:
+    """Predict each passenger from the latest loaded version as files arrive; every batch appends the
+    predictions of the passengers it changed to the change log at ``out``."""
+    def score(batch: DataFrame, batch_id: int) -> None:
+        change_log_writer(out)(run.predict(batch, ("loaded_at",)), batch_id)
+
+    run_until_caught_up(latest_passengers(stream).writeStream.outputMode("update").foreachBatch(score), checkpoint)
+
+
+def score_passengers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for passengers as manifest files arrive, from a survival model read back from storage; a
+    later correction replaces the passenger's prediction."""
+    base = new_output_dir(spark, "score_passengers_stream")
+    fit_survival_split(spark, data_dir, f"{base}/run")
+    run = load_survival(spark, f"{base}/run")
+    survival_scores_stream(table_stream(spark, data_dir, "passengers"), run, f"{base}/changes", f"{base}/checkpoint")
+    return compact_change_log(spark, f"{base}/changes", SURVIVAL_SCHEMA, ["PassengerId"])
+
+
 # --- scoring log: ingest and hourly accuracy ----------------------------------------------------
 
 

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import models as M
+from tessera.operators import text as X
 from tessera.plans import corpus as C
 from tessera.plans import images as IM
 from tessera.plans import models
+from tessera.plans import passengers as P
 from tests.conftest import data_root
 
 SF = "sf0.01"
@@ -173,3 +175,58 @@ def test_survival_classifier_beats_majority_and_ignores_test_outcomes(spark, tmp
     np.testing.assert_allclose(got.probability, again.probability, atol=1e-9)
     assert (got.Survived + again.Survived == 1).all()
     assert (got.Survived == got.prediction).mean() > got.Survived.value_counts(normalize=True).max()
+
+
+def test_cross_validation_keeps_tickets_together_and_ignores_outcomes_of_the_fold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "FOLDS", 3)
+    source = spark.read.parquet(f"{folder()}/passengers.parquet")
+    got = models.cross_validate_survival(spark, folder()).toPandas().set_index("PassengerId").sort_index()
+    current = P.load_current(spark, folder()).select("PassengerId", "Ticket", "Survived").toPandas().set_index("PassengerId").sort_index()
+    assert list(got.index) == list(current.index) and (got.Survived == current.Survived).all()
+    assert got.groupby(current.Ticket).fold.nunique().eq(1).all()
+    assert got.fold.value_counts(normalize=True).between(0.2, 0.5).all() and sorted(got.fold.unique()) == [0, 1, 2]
+    assert (got.Survived == got.prediction).mean() >= got.Survived.value_counts(normalize=True).max() + 0.1
+    tickets = [r.Ticket for r in source.select("Ticket").distinct().collect() if r.Ticket in set(current.Ticket[got.fold == 2])]
+    flipped = F.when(F.col("Ticket").isin(tickets), 1 - F.col("Survived")).otherwise(F.col("Survived"))
+    source.withColumn("Survived", flipped.cast("int")).repartition(3).write.parquet(str(tmp_path / "passengers.parquet"))
+    again = models.cross_validate_survival(spark, str(tmp_path)).toPandas().set_index("PassengerId").sort_index()
+    assert (got.fold == again.fold).all()
+    np.testing.assert_allclose(got.probability[got.fold == 2], again.probability[again.fold == 2], atol=1e-6)
+
+
+def test_leakage_splits_the_test_texts(spark):
+    got = models.text_leakage_accuracy(spark, folder()).toPandas()
+    split = C.labelled_split(spark, folder()).select("split", "tokens").toPandas()
+    train = {tuple(t) for t in split.tokens[split.split == "train"]}
+    seen = split.tokens[split.split == "test"].map(lambda t: tuple(t) in train)
+    assert dict(zip(got.seen, got.texts)) == seen.value_counts().to_dict()
+    assert (got.correct <= got.texts).all() and got.accuracy.tolist() == pytest.approx((got.correct / got.texts).tolist())
+
+
+def test_shortened_sequences_equal_those_of_a_smaller_vocabulary(spark):
+    texts = C.load_texts(spark, folder())
+    large, small = (X.build_vocabulary(texts, n, C.KEY) for n in (400, 90))
+    cut = X.encode_sequences(texts, large, 60, C.KEY).select(C.KEY, models.shortened("ids", 90, 20).alias("ids"))
+    assert sorted(cut.collect()) == sorted(X.encode_sequences(texts, small, 20, C.KEY).collect())
+
+
+def test_tuning_tests_only_the_chosen_setting(spark, monkeypatch):
+    monkeypatch.setattr(models, "TUNED_VOCABULARIES", (500, 4000, 8000))
+    monkeypatch.setattr(models, "TUNED_LENGTHS", (50, 100))
+    got = models.tune_text_classifier(spark, folder()).toPandas()
+    assert len(got) == 6 and got.chosen.sum() == 1
+    first = got.sort_values(["val_accuracy", "vocab_size", "max_length"], ascending=[False, True, True]).iloc[0]
+    assert first.chosen and 0 <= first.test_accuracy <= 1 and got.test_accuracy.notna().sum() == 1
+
+
+def test_head_on_supplied_features_learns_and_ignores_test_labels(spark, tmp_path):
+    def make():
+        # Mean of 4x4 blocks of each channel, a stand-in for a network's layers.
+        return lambda batch: batch.reshape(len(batch), 3, 8, 4, 8, 4).mean(axis=(3, 5)).reshape(len(batch), -1)
+
+    source = spark.read.parquet(f"{os.path.join(data_root(), 'sf0.1')}/images.parquet")
+    source.write.parquet(str(tmp_path / "a/images.parquet"))
+    source.withColumn("label", F.when(F.col("split") == "test", 9 - F.col("label")).otherwise(F.col("label")).cast("int")).write.parquet(str(tmp_path / "b/images.parquet"))
+    a, b = (models.train_head_on(spark, str(tmp_path / x), make, 192).toPandas().set_index("image_id").sort_index() for x in "ab")
+    assert (a.prediction == b.prediction).all() and (a.label == 9 - b.label).all()
+    assert accuracy(a) > majority_share(a) + 0.1

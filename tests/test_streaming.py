@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.arrays import predict_class
 from tessera.operators.dedup import latest_per_key
-from tessera.plans import corpus, passengers, scores, training
+from tessera.plans import corpus, models, passengers, scores, training
 from tessera.streaming import jobs
 from tessera.streaming.common import change_log_writer, compact_change_log, file_stream, read_change_log
 from tests.compare import assert_same_rows
@@ -95,3 +95,18 @@ def test_half_written_batches_do_not_count(spark, tmp_path):
     write(spark.range(100), 0)
     spark.range(10).write.parquet(str(tmp_path / "log/batch_id=0/sink_attempt=a0"))  # stopped before the end
     assert read_change_log(spark, str(tmp_path / "log"), spark.range(1).schema).count() == 100
+
+
+def test_survival_scores_follow_corrections_and_restarts(spark, tmp_path):
+    """Files arrive in two goes, the newest first, and predictions equal those of the batch job."""
+    run, test = models.fit_survival_split(spark, folder(), str(tmp_path / "run"))
+    rows = spark.read.parquet(os.path.join(folder(), "passengers.parquet"))
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "changes", "checkpoint"))
+    middle = rows.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    for late in (False, True):
+        rows.where((F.col("loaded_at") < middle) == late).coalesce(1).write.mode("append").parquet(landing)
+        stream = file_stream(spark, landing, "*.parquet", rows.schema, 1)
+        jobs.survival_scores_stream(stream, models.load_survival(spark, str(tmp_path / "run")), out, checkpoint)
+    got = compact_change_log(spark, out, jobs.SURVIVAL_SCHEMA, ["PassengerId"])
+    same(got, run.predict(passengers.load_current(spark, folder()), ("loaded_at",)))
+    same(got.join(test.select("PassengerId"), "PassengerId").drop("loaded_at"), run.predict(test, ()))
