@@ -7,9 +7,9 @@ the longer phrase. So all phrases up to a given length are enumerated with their
 going back to the text. Counts are then summed across shards. Each sum of a longer phrase says how
 often the rest is extended to the left and how often its beginning is extended to the right.
 
-A frequent phrase has only frequent words and frequent word pairs. Both are counted first, and a
-bitmap of fixed size tells the shards which of them to go on with. It never misses one, and counts
-of phrases are exact: they are summed by the phrases themselves.
+A frequent phrase has only frequent parts. So phrases are counted length by length, by their hashes,
+and a bitmap of fixed size tells the shards which ones to extend. It never misses one, and the counts
+returned are exact: those of the phrases that are left are summed by the phrases themselves.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.staging import key_bitmap, marked, stage
 
-SHARD_WORDS = 1 << 21
-FILTER_BITS = 1 << 26
+SHARD_WORDS = 1 << 22
+FILTER_BITS = 1 << 25
+OUTPUT_ROWS = 100_000
 
 #: Bytes of a text: letters in lower case, ends of pieces as the letter A, which is then free.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"A" * 10)
@@ -41,7 +42,7 @@ class _WordIds(dict):
 
 
 def _shards(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts as sequences of word ids with their words, in shards of one language each."""
+    """Texts as sequences of word ids with their words, joined by spaces, in shards of one language each."""
     open_shards: dict[str, tuple[_WordIds, list[np.ndarray]]] = {}
     size = 0
 
@@ -49,8 +50,7 @@ def _shards(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, (ids, parts) in open_shards.items():
             places = np.concatenate(parts)
             counts = np.bincount(places, minlength=len(ids))
-            words = [w.decode() for w in ids]
-            yield pd.DataFrame({"lang": [lang], "words": [words[1:]], "counts": [counts[1:]], "places": [places.tobytes()]})
+            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(ids).decode()], "counts": [counts], "places": [places.tobytes()]})
         open_shards.clear()
 
     for batch in batches:
@@ -92,22 +92,26 @@ class WordIndex:
         """Intervals of all phrases with one word more at the front."""
         sizes = ends - starts
         rows = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        found = np.unique(np.repeat(np.arange(len(starts)), sizes) << 32 | self.before[rows])
-        found = found[found & _LOW > 0]
+        found = np.sort(np.repeat(np.arange(len(starts)), sizes) << 32 | self.before[rows])
+        found = found[np.append(True, found[1:] != found[:-1])[: len(found)] & (found & _LOW > 0)]
         which, word = found >> 32, found & _LOW
         return (np.column_stack([word.astype(phrases.dtype), phrases[which]]),
                 np.searchsorted(self.ranks, word << 32 | starts[which]), np.searchsorted(self.ranks, word << 32 | ends[which]))
 
 
-def _word_hashes(lang: str, words: Iterable[str]) -> np.ndarray:
-    """Hashes as Spark's ``xxhash64(lang, word)`` gives them; the first is for the end of a piece."""
+def _word_hashes(lang: str, words: list[str]) -> np.ndarray:
+    """Hashes as Spark's ``xxhash64(lang, word)`` gives them."""
     seed = xxhash.xxh64_intdigest(lang, seed=42)
-    return np.array([0, *(xxhash.xxh64_intdigest(w, seed=seed) for w in words)], np.uint64).view(np.int64)
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed=seed) for w in words), np.uint64, len(words)).view(np.int64)
 
 
-def _pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    x = left * np.int64(0x2545F4914F6CDD1D) + right
-    return (x ^ x >> np.int64(29)) * np.int64(0x1B03738712FAD5C9) ^ x >> np.int64(32)
+def _phrase_hashes(hashes: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Hashes of phrases (one row of ids each) from those of their words; a word keeps its own."""
+    out = hashes[phrases[:, 0]]
+    for ids in phrases.T[1:]:
+        out = out * np.int64(0x2545F4914F6CDD1D) + hashes[ids]
+        out = (out ^ out >> np.int64(29)) * np.int64(0x1B03738712FAD5C9) ^ out >> np.int64(32)
+    return out
 
 
 def _only(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -116,45 +120,55 @@ def _only(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return kept[np.append(True, (kept[1:] > 0) | (kept[:-1] > 0))]
 
 
-def _pairs(frequent_words):
+def _grow(hashes: np.ndarray, places: np.ndarray, frequent: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of 2 to ``longest`` words with their counts, one length after the other. ``frequent`` has a
+    bitmap for each length from one word on; a phrase must be in that of its length and its parts in theirs."""
+    wanted = marked(frequent[0], hashes)[places] & (places > 0)
+    if len(frequent) > 1:
+        joined = wanted[:-1] & wanted[1:]
+        joined[joined] = marked(frequent[1], _phrase_hashes(hashes, np.column_stack([places[:-1][joined], places[1:][joined]])))
+        wanted = np.append(joined, False) | np.append(False, joined)
+    index = WordIndex(_only(places, wanted), longest - 1)
+    found = index.words()
+    for size in range(2, longest + 1):
+        found = index.extend(*found)
+        for length in (size - 1, size):  # the rest without its first word passed before
+            if length <= len(frequent):
+                keep = marked(frequent[length - 1], _phrase_hashes(hashes, found[0][:, :length]))
+                found = tuple(part[keep] for part in found)
+        yield found[0], found[2] - found[1]
+
+
+def _hashed_counts(frequent, size: int):
+    """Counts of a shard's phrases of ``size`` words by their hashes."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, data in zip(batch["lang"], batch["words"], batch["places"]):
-                hashes, places = _word_hashes(lang, words), np.frombuffer(data, np.int32)
-                index = WordIndex(_only(places, marked(frequent_words.value, hashes)[places]), 1)
-                pairs, starts, ends = index.extend(*index.words())
-                yield pd.DataFrame({"pair": _pair_hashes(hashes[pairs[:, 0]], hashes[pairs[:, 1]]), "n": ends - starts})
+                hashes = _word_hashes(lang, words.split(" "))
+                *_, (phrases, n) = _grow(hashes, np.frombuffer(data, np.int32), frequent.value, size)
+                yield pd.DataFrame({"hash": _phrase_hashes(hashes, phrases), "n": n})
 
     return count
 
 
-def _phrases(frequent_words, frequent_pairs, longest: int):
+def _counts(frequent, longest: int):
+    """Counts of a shard's phrases of two words or more."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, data in zip(batch["lang"], batch["words"], batch["places"]):
-                hashes, places = _word_hashes(lang, words), np.frombuffer(data, np.int32)
-
-                def may_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-                    return marked(frequent_pairs.value, _pair_hashes(hashes[left], hashes[right]))
-
-                known = marked(frequent_words.value, hashes)[places] & (places > 0)
-                joined = known[:-1] & known[1:]
-                joined[joined] = may_pair(places[:-1][joined], places[1:][joined])
-                index = WordIndex(_only(places, np.append(joined, False) | np.append(False, joined)), longest - 1)
-                names = np.array(["", *words], object)
-                found = index.words()
-                for _ in range(longest - 1):
-                    found = index.extend(*found)
-                    keep = may_pair(found[0][:, 0], found[0][:, 1])
-                    found = tuple(part[keep] for part in found)
-                    texts = pd.Series([" ".join(p) for p in names[found[0]]], dtype=object)
-                    yield pd.DataFrame({"lang": lang, "phrase": texts, "n": found[2] - found[1]})
+                names = np.array(words.split(" "), object)
+                for phrases, n in _grow(_word_hashes(lang, names), np.frombuffer(data, np.int32), frequent.value, longest):
+                    for at in range(0, len(n), OUTPUT_ROWS):
+                        texts = [" ".join(p) for p in names[phrases[at : at + OUTPUT_ROWS]]]
+                        yield pd.DataFrame({"lang": lang, "phrase": texts, "n": n[at : at + OUTPUT_ROWS]})
 
     return count
 
 
 def _summed(df: DataFrame, *keys: str, least: int) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    """Sums that reach ``least``. A shard has a phrase once, so rows are dealt out before they are added up:
+    adding up in front of the shuffle too would fill the executors' memory and save next to nothing."""
+    return df.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _exact(column: str) -> Column:
@@ -171,15 +185,18 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
     and empty texts have no words. An empty table gives two empty ones.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    shards = stage(texts.mapInPandas(_shards, "lang string, words array<string>, counts array<long>, places binary"), "phrase-shards")
+    shards = stage(texts.mapInPandas(_shards, "lang string, words string, counts array<long>, places binary"), "phrase-shards")
     share = docs.sparkSession.sparkContext.broadcast
-    each = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n"))
+    listed = F.arrays_zip(F.split("words", " ").alias("phrase"), F.col("counts").alias("n"))
+    each = shards.select("lang", F.inline(F.slice(listed, 2, F.size("counts"))))  # the first is the end of a piece
     words = stage(_summed(each, "lang", "phrase", least=least), "phrase-words")
-    known = share(key_bitmap(words.select(F.xxhash64("lang", "phrase")), FILTER_BITS))
-    pairs = _summed(shards.select("lang", "words", "places").mapInPandas(_pairs(known), "pair long, n long"), "pair", least=least)
-    paired = share(key_bitmap(pairs.select("pair"), FILTER_BITS))
-    longer = shards.select("lang", "words", "places").mapInPandas(_phrases(known, paired, longest), "lang string, phrase string, n long")
-    sizes = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
+    places = shards.select("lang", "words", "places")
+    frequent = [key_bitmap(words.select(F.xxhash64("lang", "phrase")), FILTER_BITS)]
+    for size in range(2, longest):
+        hashed = _summed(places.mapInPandas(_hashed_counts(share(frequent), size), "hash long, n long"), "hash", least=least)
+        frequent = [*frequent, key_bitmap(hashed.select("hash"), FILTER_BITS)]
+    longer = places.mapInPandas(_counts(share(frequent), longest), "lang string, phrase string, n long")
+    sizes = shards.groupBy("lang").agg(F.sum(F.aggregate(F.slice("counts", 2, F.size("counts")), F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     return words.union(stage(_summed(longer, "lang", "phrase", least=least), "phrase-counts")), sizes
 
 

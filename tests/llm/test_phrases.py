@@ -68,5 +68,5 @@ def test_no_documents(spark):
 
 def test_word_hashes_are_those_of_spark(spark):
     row = spark.range(1).select(F.xxhash64(F.lit("de"), F.lit("Straße"))).first()[0]
-    assert phrases._word_hashes("de", ["Straße"]).tolist() == [0, row]
+    assert phrases._word_hashes("de", ["Straße"]).tolist() == [row]
     assert xxhash.xxh64_intdigest("Straße", seed=xxhash.xxh64_intdigest("de", seed=42)) == row % (1 << 64)
