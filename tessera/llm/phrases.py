@@ -7,13 +7,16 @@ the longer phrase. So all phrases up to a given length are enumerated with their
 going back to the text. Counts are then summed across shards. Each sum of a longer phrase says how
 often the rest is extended to the left and how often its beginning is extended to the right.
 
-A frequent phrase has only frequent parts. So phrases are counted length by length, by their hashes,
-and a bitmap of fixed size tells the shards which ones to extend. It never misses one, and the counts
-returned are exact: those of the phrases that are left are summed by the phrases themselves.
+A frequent phrase has only frequent parts. So phrases are first counted length by length in slots that
+their hashes name, about one for each word of the corpus. A slot's sum is never below that of a phrase in it,
+and shards send their part of the slots as packed gaps and counts, a byte or two for each phrase. A bitmap
+of fixed size tells the shards which phrases may be frequent. It never misses one, and the counts returned
+are exact: those of the phrases that are left are summed by the phrases themselves.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +29,8 @@ from tessera.llm.staging import key_bitmap, marked, stage
 
 SHARD_WORDS = 1 << 22
 FILTER_BITS = 1 << 25
+#: Slots that are added up together. About as many occurrences fall into them, whatever the size of the corpus.
+RANGE_SLOTS = 1 << 18
 OUTPUT_ROWS = 100_000
 
 #: Bytes of a text: letters in lower case, ends of pieces as the letter A, which is then free.
@@ -139,18 +144,49 @@ def _grow(hashes: np.ndarray, places: np.ndarray, frequent: list[np.ndarray], lo
         yield found[0], found[2] - found[1]
 
 
-def _hashed_counts(frequent, size: int):
-    """Counts of a shard's phrases of ``size`` words by their hashes."""
+def _packed(gaps: np.ndarray, counts: np.ndarray) -> bytes:
+    """Two columns of small numbers, compressed with their high bytes, nearly all zero, side by side."""
+    return zlib.compress(np.concatenate([gaps, counts]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(columns.T).view("<u4").reshape(2, -1)
+
+
+def _slot_counts(frequent, size: int, slots: int):
+    """Counts of a shard's phrases of ``size`` words by the slots of their hashes, packed by ranges of slots."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, data in zip(batch["lang"], batch["words"], batch["places"]):
-                hashes = _word_hashes(lang, words.split(" "))
-                *_, (phrases, n) = _grow(hashes, np.frombuffer(data, np.int32), frequent.value, size)
-                yield pd.DataFrame({"hash": _phrase_hashes(hashes, phrases), "n": n})
+                hashes, places = _word_hashes(lang, words.split(" ")), np.frombuffer(data, np.int32)
+                if size == 1:
+                    found, n = hashes[1:], np.bincount(places, minlength=len(hashes))[1:]
+                else:
+                    *_, (phrases, n) = _grow(hashes, places, frequent.value, size)
+                    found = _phrase_hashes(hashes, phrases)
+                order = np.argsort(found & slots - 1)
+                at, n = (found & slots - 1)[order], n[order]
+                starts = np.flatnonzero(np.diff(at // RANGE_SLOTS, prepend=-1))
+                blocks = [_packed(np.diff(part % RANGE_SLOTS, prepend=0), counts)
+                          for part, counts in zip(np.split(at, starts[1:]), np.split(n, starts[1:]))] if len(at) else []
+                yield pd.DataFrame({"range": at[starts] // RANGE_SLOTS, "counts": blocks})
 
     return count
 
 
+def _full_slots(least: int):
+    """Slots of one range whose sum over all shards reaches ``least``."""
+    def add(key: tuple[int], blocks: pd.DataFrame) -> pd.DataFrame:
+        sums = np.zeros(RANGE_SLOTS, np.int64)
+        for block in blocks["counts"]:
+            gaps, counts = _unpacked(block)
+            np.add.at(sums, np.cumsum(gaps), counts)
+        return pd.DataFrame({"slot": np.flatnonzero(sums >= least) + key[0] * RANGE_SLOTS})
+
+    return add
+
+
 def _counts(frequent, longest: int):
     """Counts of a shard's phrases of two words or more."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,17 +223,24 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
     shards = stage(texts.mapInPandas(_shards, "lang string, words string, counts array<long>, places binary"), "phrase-shards")
     share = docs.sparkSession.sparkContext.broadcast
+    sizes = shards.groupBy("lang").agg(F.sum(F.aggregate(F.slice("counts", 2, F.size("counts")), F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
+    places = shards.select("lang", "words", "places")
+    slots = max(FILTER_BITS, 1 << int(sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]).bit_length())
+    frequent: list[np.ndarray] = []
+    for size in range(1, longest + 1):
+        packed = places.mapInPandas(_slot_counts(share(frequent), size, slots), "range long, counts binary")
+        frequent = [*frequent, key_bitmap(packed.groupBy("range").applyInPandas(_full_slots(least), "slot long"), FILTER_BITS)]
+    shared = share(frequent)
+
+    @F.pandas_udf("boolean")
+    def possible(hashes: pd.Series) -> pd.Series:
+        return pd.Series(marked(shared.value[0], hashes.to_numpy()))
+
     listed = F.arrays_zip(F.split("words", " ").alias("phrase"), F.col("counts").alias("n"))
     each = shards.select("lang", F.inline(F.slice(listed, 2, F.size("counts"))))  # the first is the end of a piece
-    words = stage(_summed(each, "lang", "phrase", least=least), "phrase-words")
-    places = shards.select("lang", "words", "places")
-    frequent = [key_bitmap(words.select(F.xxhash64("lang", "phrase")), FILTER_BITS)]
-    for size in range(2, longest):
-        hashed = _summed(places.mapInPandas(_hashed_counts(share(frequent), size), "hash long, n long"), "hash", least=least)
-        frequent = [*frequent, key_bitmap(hashed.select("hash"), FILTER_BITS)]
-    longer = places.mapInPandas(_counts(share(frequent), longest), "lang string, phrase string, n long")
-    sizes = shards.groupBy("lang").agg(F.sum(F.aggregate(F.slice("counts", 2, F.size("counts")), F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
-    return words.union(stage(_summed(longer, "lang", "phrase", least=least), "phrase-counts")), sizes
+    words = _summed(each.where(possible(F.xxhash64("lang", "phrase"))), "lang", "phrase", least=least)
+    longer = _summed(places.mapInPandas(_counts(shared, longest), "lang string, phrase string, n long"), "lang", "phrase", least=least)
+    return stage(words.union(longer), "phrase-counts"), sizes
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, covered: int = 80,
