@@ -38,6 +38,16 @@ _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefgh
 _LOW = np.int64((1 << 32) - 1)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers, compressed with their high bytes, nearly all zero, side by side."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 class _WordIds(dict):
     """Ids of words in order of arrival; 0 is the end of a piece."""
 
@@ -55,7 +65,7 @@ def _shards(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, (ids, parts) in open_shards.items():
             places = np.concatenate(parts)
             counts = np.bincount(places, minlength=len(ids))
-            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(ids).decode()], "counts": [counts], "places": [places.tobytes()]})
+            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(ids).decode()], "counts": [counts], "places": [_packed(places)]})
         open_shards.clear()
 
     for batch in batches:
@@ -144,22 +154,12 @@ def _grow(hashes: np.ndarray, places: np.ndarray, frequent: list[np.ndarray], lo
         yield found[0], found[2] - found[1]
 
 
-def _packed(gaps: np.ndarray, counts: np.ndarray) -> bytes:
-    """Two columns of small numbers, compressed with their high bytes, nearly all zero, side by side."""
-    return zlib.compress(np.concatenate([gaps, counts]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(columns.T).view("<u4").reshape(2, -1)
-
-
 def _slot_counts(frequent, size: int, slots: int):
     """Counts of a shard's phrases of ``size`` words by the slots of their hashes, packed by ranges of slots."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, data in zip(batch["lang"], batch["words"], batch["places"]):
-                hashes, places = _word_hashes(lang, words.split(" ")), np.frombuffer(data, np.int32)
+                hashes, places = _word_hashes(lang, words.split(" ")), _unpacked(data)
                 if size == 1:
                     found, n = hashes[1:], np.bincount(places, minlength=len(hashes))[1:]
                 else:
@@ -168,7 +168,7 @@ def _slot_counts(frequent, size: int, slots: int):
                 order = np.argsort(found & slots - 1)
                 at, n = (found & slots - 1)[order], n[order]
                 starts = np.flatnonzero(np.diff(at // RANGE_SLOTS, prepend=-1))
-                blocks = [_packed(np.diff(part % RANGE_SLOTS, prepend=0), counts)
+                blocks = [_packed(np.append(np.diff(part % RANGE_SLOTS, prepend=0), counts))
                           for part, counts in zip(np.split(at, starts[1:]), np.split(n, starts[1:]))] if len(at) else []
                 yield pd.DataFrame({"range": at[starts] // RANGE_SLOTS, "counts": blocks})
 
@@ -180,7 +180,7 @@ def _full_slots(least: int):
     def add(key: tuple[int], blocks: pd.DataFrame) -> pd.DataFrame:
         sums = np.zeros(RANGE_SLOTS, np.int64)
         for block in blocks["counts"]:
-            gaps, counts = _unpacked(block)
+            gaps, counts = _unpacked(block).reshape(2, -1)
             np.add.at(sums, np.cumsum(gaps), counts)
         return pd.DataFrame({"slot": np.flatnonzero(sums >= least) + key[0] * RANGE_SLOTS})
 
@@ -193,7 +193,7 @@ def _counts(frequent, longest: int):
         for batch in batches:
             for lang, words, data in zip(batch["lang"], batch["words"], batch["places"]):
                 names = np.array(words.split(" "), object)
-                for phrases, n in _grow(_word_hashes(lang, names), np.frombuffer(data, np.int32), frequent.value, longest):
+                for phrases, n in _grow(_word_hashes(lang, names), _unpacked(data), frequent.value, longest):
                     for at in range(0, len(n), OUTPUT_ROWS):
                         texts = [" ".join(p) for p in names[phrases[at : at + OUTPUT_ROWS]]]
                         yield pd.DataFrame({"lang": lang, "phrase": texts, "n": n[at : at + OUTPUT_ROWS]})
@@ -201,10 +201,9 @@ def _counts(frequent, longest: int):
     return count
 
 
-def _summed(df: DataFrame, *keys: str, least: int) -> DataFrame:
-    """Sums that reach ``least``. A shard has a phrase once, so rows are dealt out before they are added up:
-    adding up in front of the shuffle too would fill the executors' memory and save next to nothing."""
-    return df.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _summed(df: DataFrame, least: int) -> DataFrame:
+    """Sums by language and phrase that reach ``least``."""
+    return df.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _exact(column: str) -> Column:
@@ -227,7 +226,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
     places = shards.select("lang", "words", "places")
     slots = max(FILTER_BITS, 1 << int(sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]).bit_length())
     frequent: list[np.ndarray] = []
-    for size in range(1, longest + 1):
+    for size in range(1, longest):
         packed = places.mapInPandas(_slot_counts(share(frequent), size, slots), "range long, counts binary")
         frequent = [*frequent, key_bitmap(packed.groupBy("range").applyInPandas(_full_slots(least), "slot long"), FILTER_BITS)]
     shared = share(frequent)
@@ -238,8 +237,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
 
     listed = F.arrays_zip(F.split("words", " ").alias("phrase"), F.col("counts").alias("n"))
     each = shards.select("lang", F.inline(F.slice(listed, 2, F.size("counts"))))  # the first is the end of a piece
-    words = _summed(each.where(possible(F.xxhash64("lang", "phrase"))), "lang", "phrase", least=least)
-    longer = _summed(places.mapInPandas(_counts(shared, longest), "lang string, phrase string, n long"), "lang", "phrase", least=least)
+    words = _summed(each.where(possible(F.xxhash64("lang", "phrase"))), least)
+    longer = _summed(places.mapInPandas(_counts(shared, longest), "lang string, phrase string, n long"), least)
     return stage(words.union(longer), "phrase-counts"), sizes
 
 
