@@ -17,6 +17,7 @@ are exact: those of the phrases that are left are summed by the phrases themselv
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,8 @@ SHARD_WORDS = 1 << 22
 FILTER_BITS = 1 << 25
 #: Slots that are added up together. About as many occurrences fall into them, whatever the size of the corpus.
 RANGE_SLOTS = 1 << 18
-OUTPUT_ROWS = 100_000
+#: The same for phrases that may be frequent, which are fewer.
+PHRASE_SLOTS = 1 << 20
 
 #: Bytes of a text: letters in lower case, ends of pieces as the letter A, which is then free.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"A" * 10)
@@ -64,8 +66,7 @@ def _shards(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def close() -> Iterator[pd.DataFrame]:
         for lang, (ids, parts) in open_shards.items():
             places = np.concatenate(parts)
-            counts = np.bincount(places, minlength=len(ids))
-            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(ids).decode()], "counts": [counts], "places": [_packed(places)]})
+            yield pd.DataFrame({"lang": [lang], "n": [np.count_nonzero(places)], "words": [b" ".join(ids).decode()], "places": [_packed(places)]})
         open_shards.clear()
 
     for batch in batches:
@@ -187,23 +188,36 @@ def _full_slots(least: int):
     return add
 
 
-def _counts(frequent, longest: int):
-    """Counts of a shard's phrases of two words or more."""
+def _counts(frequent, longest: int, slots: int):
+    """Counts of a shard's phrases that may be frequent, packed by ranges of their hashes' slots."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, data in zip(batch["lang"], batch["words"], batch["places"]):
-                names = np.array(words.split(" "), object)
-                for phrases, n in _grow(_word_hashes(lang, names), _unpacked(data), frequent.value, longest):
-                    for at in range(0, len(n), OUTPUT_ROWS):
-                        texts = [" ".join(p) for p in names[phrases[at : at + OUTPUT_ROWS]]]
-                        yield pd.DataFrame({"lang": lang, "phrase": texts, "n": n[at : at + OUTPUT_ROWS]})
+                names, places = np.array(words.split(" "), object), _unpacked(data)
+                hashes = _word_hashes(lang, names)
+                single = np.flatnonzero(marked(frequent.value[0], hashes[1:])) + 1
+                alone = single[:, None], np.bincount(places, minlength=len(names))[single]
+                for phrases, n in (alone, *_grow(hashes, places, frequent.value, longest)):
+                    ranges = (_phrase_hashes(hashes, phrases) & slots - 1) // PHRASE_SLOTS
+                    for at in np.unique(ranges):
+                        here = ranges == at
+                        texts = "\n".join(" ".join(p) for p in names[phrases[here]])  # no word has a line's end
+                        yield pd.DataFrame({"lang": [lang], "range": [at], "phrases": [zlib.compress(texts.encode(), 1)], "counts": [_packed(n[here])]})
 
     return count
 
 
-def _summed(df: DataFrame, least: int) -> DataFrame:
-    """Sums by language and phrase that reach ``least``."""
-    return df.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _frequent(least: int):
+    """Phrases of one language and range whose sum over all shards reaches ``least``."""
+    def add(key: tuple[str, int], blocks: pd.DataFrame) -> pd.DataFrame:
+        sums: Counter[str] = Counter()
+        for texts, counts in zip(blocks["phrases"], blocks["counts"]):
+            for phrase, n in zip(zlib.decompress(texts).decode().split("\n"), _unpacked(counts).tolist()):
+                sums[phrase] += n
+        found = [(key[0], phrase, n) for phrase, n in sums.items() if n >= least]
+        return pd.DataFrame(found, columns=["lang", "phrase", "n"])
+
+    return add
 
 
 def _exact(column: str) -> Column:
@@ -220,26 +234,17 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
     and empty texts have no words. An empty table gives two empty ones.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    shards = stage(texts.mapInPandas(_shards, "lang string, words string, counts array<long>, places binary"), "phrase-shards")
+    shards = stage(texts.mapInPandas(_shards, "lang string, n long, words string, places binary"), "phrase-shards")
     share = docs.sparkSession.sparkContext.broadcast
-    sizes = shards.groupBy("lang").agg(F.sum(F.aggregate(F.slice("counts", 2, F.size("counts")), F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
+    sizes = shards.groupBy("lang").agg(F.sum("n").alias("n"))
     places = shards.select("lang", "words", "places")
     slots = max(FILTER_BITS, 1 << int(sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]).bit_length())
     frequent: list[np.ndarray] = []
     for size in range(1, longest):
         packed = places.mapInPandas(_slot_counts(share(frequent), size, slots), "range long, counts binary")
         frequent = [*frequent, key_bitmap(packed.groupBy("range").applyInPandas(_full_slots(least), "slot long"), FILTER_BITS)]
-    shared = share(frequent)
-
-    @F.pandas_udf("boolean")
-    def possible(hashes: pd.Series) -> pd.Series:
-        return pd.Series(marked(shared.value[0], hashes.to_numpy()))
-
-    listed = F.arrays_zip(F.split("words", " ").alias("phrase"), F.col("counts").alias("n"))
-    each = shards.select("lang", F.inline(F.slice(listed, 2, F.size("counts"))))  # the first is the end of a piece
-    words = _summed(each.where(possible(F.xxhash64("lang", "phrase"))), least)
-    longer = _summed(places.mapInPandas(_counts(shared, longest), "lang string, phrase string, n long"), least)
-    return stage(words.union(longer), "phrase-counts"), sizes
+    packed = places.mapInPandas(_counts(share(frequent), longest, slots), "lang string, range long, phrases binary, counts binary")
+    return stage(packed.groupBy("lang", "range").applyInPandas(_frequent(least), "lang string, phrase string, n long"), "phrase-counts"), sizes
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, covered: int = 80,
