@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.staging import key_bitmap, marked, stage
 
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 3 << 20
 FILTER_BITS = 1 << 25
 #: Slots that are added up together. About as many occurrences fall into them, whatever the size of the corpus.
 RANGE_SLOTS = 1 << 18
@@ -65,7 +65,11 @@ def _shards(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, (ids, parts) in open_shards.items():
             places = np.concatenate(parts)
             counts = np.bincount(places, minlength=len(ids))
-            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(ids).decode()], "counts": [counts], "places": [_packed(places)]})
+            order = np.append(0, np.argsort(-counts[1:], kind="stable") + 1)  # small ids for frequent words pack best
+            rank = np.empty(len(ids), np.int32)
+            rank[order] = np.arange(len(ids))
+            words = b" ".join(np.array(list(ids), object)[order]).decode()
+            yield pd.DataFrame({"lang": [lang], "words": [words], "counts": [counts[order]], "places": [_packed(rank[places])]})
         open_shards.clear()
 
     for batch in batches:
@@ -210,6 +214,17 @@ def _exact(column: str) -> Column:
     return F.col(column).cast("decimal(20,0)")
 
 
+def _by_language(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    """``lang`` and ``text``, dealt so that a task reads few languages and a large one fills many tasks.
+
+    A shard then holds as much of one language as it may, however many languages there are, and a phrase is
+    counted in few shards. Within a language the hash of the whole row decides, which spreads copies of a text.
+    """
+    hashed = F.xxhash64(*[F.col(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind])
+    rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"), hashed.alias("at"))
+    return rows.where("text is not null").repartitionByRange("lang", "at").select("lang", "text")
+
+
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_col: str = "lang",
                      text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Phrases of one to ``longest`` words that occur ``least`` times or more in their language, and
@@ -219,7 +234,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
     what stands between spaces and tabs. Occurrences may overlap. A null language is ``und``; null
     and empty texts have no words. An empty table gives two empty ones.
     """
-    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
+    texts = _by_language(docs, lang_col, text_col)
     shards = stage(texts.mapInPandas(_shards, "lang string, words string, counts array<long>, places binary"), "phrase-shards")
     share = docs.sparkSession.sparkContext.broadcast
     sizes = shards.groupBy("lang").agg(F.sum(F.aggregate(F.slice("counts", 2, F.size("counts")), F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
