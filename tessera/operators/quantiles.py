@@ -3,10 +3,10 @@
 Two plans give the same numbers. When the column has a bounded number of distinct
 (group, value) pairs (ages, counts, prices on a grid), Spark's exact ``percentile`` aggregate is
 used: its buffer is a value-to-count map, partially aggregated in every task, so a hot group costs
-one small map per task however many rows it holds. Beyond the bound (continuous values), the
-values are numbered in (group, value) order with :func:`row_index`, each group's count and first
-position give the ranks each quantile needs, and only the rows at those ranks are fetched: one
-distributed sort, and no task ever keeps a whole group.
+one small map per task however many rows it holds. Beyond the bound (continuous values), equal
+values are counted first, so that a very common one is a single row; a running total over the
+values in (group, value) order then says which ranks each of them takes, and only the values at the
+ranks that a quantile needs are fetched. No task ever keeps a whole group.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.indexing import row_index
+from tessera.operators.indexing import running_total
 from tessera.operators.joins import small_side
 
 
 # Distinct (group, value) pairs up to which the map-based percentile aggregate is used.
 MAP_PLAN_MAX_DISTINCT = 1_000_000
+RANK_BLOCKS = 1 << 20
 
 
 def exact_quantiles(
@@ -56,8 +57,8 @@ def _map_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float]) -> Da
 
 
 def _rank_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float]) -> DataFrame:
-    indexed = row_index(vals, [*by, "_v"], name="_idx")
-    stats = indexed.groupBy(*by).agg(F.min("_idx").alias("_start"), F.count("*").alias("n"))
+    values = running_total(vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")), [*by, "_v"], "_c", "_first")
+    stats = values.groupBy(*by).agg(F.min("_first").alias("_start"), F.sum("_c").alias("n"))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
     wanted = (
         stats.select(*by, "_start", "n", F.explode(prob_arr).alias("prob"))
@@ -66,8 +67,12 @@ def _rank_quantiles(vals: DataFrame, by: list[str], probs: Sequence[float]) -> D
         .withColumn("_hi", F.col("_start") + F.ceil("_pos").cast("bigint"))
         .withColumn("_t", F.col("_pos") - F.floor("_pos"))
     )
-    ranks = wanted.select(F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_idx")).distinct()
-    picked = indexed.join(small_side(ranks), "_idx", "left_semi").select("_idx", "_v")
+    # Ranks and values meet in blocks of ranks: about RANK_BLOCKS in all, so a common value spans few.
+    total = values.agg(F.coalesce(F.sum("_c"), F.lit(0))).first()[0]
+    block = total // RANK_BLOCKS + 1
+    ranks = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_idx")).distinct().withColumn("_block", F.expr(f"_idx div {block}"))
+    spans = values.select("_v", "_first", "_c", F.explode(F.expr(f"sequence(_first div {block}, (_first + _c - 1) div {block})")).alias("_block"))
+    picked = spans.join(small_side(ranks), "_block").where("_idx >= _first and _idx < _first + _c").select("_idx", "_v")
     lo = picked.select(F.col("_idx").alias("_lo"), F.col("_v").alias("_a"))
     hi = picked.select(F.col("_idx").alias("_hi"), F.col("_v").alias("_b"))
     t, a, b = F.col("_t"), F.col("_a"), F.col("_b")

@@ -288,9 +288,13 @@ def test_token_pattern_handles_odd_text(spark):
     assert re.compile(r"\s").search("".join(got[3])) is None
 
 
-def test_both_quantile_plans_agree_with_numpy(spark):
+@pytest.mark.parametrize("blocks", [1 << 20, 7])
+def test_both_quantile_plans_agree_with_numpy(spark, monkeypatch, blocks):
+    from tessera.operators import quantiles
     from tessera.operators.quantiles import exact_quantiles
 
+    monkeypatch.setattr(quantiles, "RANK_BLOCKS", blocks)
+
     # Built rows: a hot group with repeated values, a one-value group, an all-null group and
     # a null group key.
     rng = np.random.default_rng(7)
@@ -307,6 +311,19 @@ def test_both_quantile_plans_agree_with_numpy(spark):
         assert r.n == len(vals)
         assert abs(r.quantile - np.quantile(vals.to_numpy(), r.prob)) < 1e-9
     assert "none" not in set(by_map.g)
+    assert exact_quantiles(df.where("v > 100"), "v", ["g"], probs, max_distinct=-2).count() == 0
+
+
+def test_running_total_adds_up_what_comes_before(spark):
+    from tessera.operators.indexing import row_index, running_total
+
+    rng = np.random.default_rng(5)
+    sizes = [int(n) for n in rng.integers(0, 1000, 300)]
+    df = spark.createDataFrame(list(enumerate(sizes)), "id long, size long").repartition(5)
+    got = running_total(df, ["id"], "size", "before").orderBy("id").toPandas()
+    assert got.before.tolist() == [0, *np.cumsum(sizes)[:-1]]
+    assert row_index(df, ["id"], "at").where("at <> id").count() == 0
+    assert running_total(df.where("id < 0"), ["id"], "size", "before").count() == 0
 
 
 def test_training_history_report_matches_epoch_metrics(spark):
