@@ -70,3 +70,10 @@ def test_word_hashes_are_those_of_spark(spark):
     row = spark.range(1).select(F.xxhash64(F.lit("de"), F.lit("Straße"))).first()[0]
     assert phrases._word_hashes("de", ["Straße"]).tolist() == [row]
     assert xxhash.xxh64_intdigest("Straße", seed=xxhash.xxh64_intdigest("de", seed=42)) == row % (1 << 64)
+
+
+def test_other_columns_of_any_type_and_equal_rows(spark):
+    text = "new york city. " * 5
+    docs = spark.createDataFrame([("en", text, {"a": 1}, 1)] * 4 + [("de", text, None, None)], "lang string, text string, tags map<string,int>, at int")
+    found = sorted(tuple(r) for r in phrases.collocations(docs, least=5).collect())
+    assert found == by_counting([("en", text)] * 4 + [("de", text)], 5, 4, 2000, 80)
