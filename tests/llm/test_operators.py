@@ -311,3 +311,10 @@ def test_empty_tables_give_empty_results(docs, spark):
                quality_rules.quality_ledger(none), language_id.identify_languages(none, none), source_mixing.mix_sources(none),
                vector_search.nearest_vectors(vectors, vectors)]
     assert all(r.count() == 0 for r in results)
+
+
+def test_filed_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    simhash.near_fingerprints(prints, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
