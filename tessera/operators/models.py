@@ -1,7 +1,7 @@
 """Distributed training and scoring with ``pyspark.ml``.
 
 The dense image classifier is MLlib's multilayer perceptron (sigmoid hidden layers, softmax
-output, L-BFGS); the text classifier is logistic regression on hashed unigrams and bigrams of the
+output), fitted by L-BFGS on gradients that NumPy computes from blocks of rows; the text classifier is logistic regression on hashed unigrams and bigrams of the
 encoded ids (bigrams make it sensitive to word order, so swaps can hurt it). Both are stand-ins for
 single-machine deep-learning models: they keep the job (fit on a table, score a table) and the
 evaluation, not the architectures.
@@ -13,9 +13,12 @@ row's scores never depend on which batch it lands in.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -24,6 +27,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,11 +56,138 @@ def with_feature_vector(df: DataFrame, features: str = "features", out: str = "f
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-def spread_rows(df: DataFrame, features: str) -> DataFrame:
-    """Deal rows over all cores by a hash of their features, in a fixed order, so that small tables
-    are not fitted in one task and repeated fits add up in the same order."""
-    parts = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parts, features).sortWithinPartitions(F.xxhash64(features))
+#: Rows that a task multiplies with the weights at once.
+BLOCK_ROWS = 512
+
+
+def row_blocks(df: DataFrame, features: str, label: str) -> RDD:
+    """Rows as blocks of single-precision features and their labels (NaN if null), kept on the executors' disks.
+
+    Rows are dealt over the cores, at least a block to each, by a hash of their features and in a fixed
+    order, so that repeated fits add up in the same order."""
+    parts = min(df.sparkSession.sparkContext.defaultParallelism, max(1, -(-df.count() // BLOCK_ROWS)))
+    rows = df.select(F.col(features).cast("array<float>").alias("x"), F.col(label).cast("double").alias("y"))
+    rows = rows.repartition(parts, "x").sortWithinPartitions(F.xxhash64("x"), "y")
+
+    def pack(found: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        while block := list(islice(found, BLOCK_ROWS)):
+            yield np.array([r[0] for r in block], np.float32), np.array([r[1] for r in block], np.float64)
+
+    return rows.rdd.mapPartitions(pack).persist(StorageLevel.DISK_ONLY)
+
+
+def _affine_layers(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Matrix (inputs x outputs) and bias of each layer, in the order in which the model stores them."""
+    mats, offset = [], 0
+    for n_in, n_out in zip(layers[:-1], layers[1:]):
+        end = offset + n_in * n_out
+        mats.append((weights[offset:end].reshape(n_in, n_out), weights[end : end + n_out]))
+        offset = end + n_out
+    return mats
+
+
+def _forward(mats: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Inputs of each layer and the class probabilities."""
+    inputs = [x]
+    for w, b in mats[:-1]:
+        inputs.append(0.5 + 0.5 * np.tanh(0.5 * (inputs[-1] @ w + b)))
+    scores = inputs[-1] @ mats[-1][0] + mats[-1][1]
+    probs = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return inputs, probs / probs.sum(axis=1, keepdims=True)
+
+
+def block_gradient(mats: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Cross-entropy of a block, summed over its rows, and its gradient by the weights."""
+    inputs, delta = _forward(mats, x)
+    at = np.arange(len(y)), y.astype(np.int64)
+    loss = -np.log(np.maximum(delta[at], 1e-30)).sum(dtype=np.float64)
+    delta[at] -= 1
+    parts = []
+    for (w, _), a in zip(reversed(mats), reversed(inputs)):
+        parts += [delta.sum(axis=0), (a.T @ delta).ravel()]
+        if a is not x:
+            delta = (delta @ w.T) * a * (1 - a)
+    return float(loss), np.concatenate(parts[::-1])
+
+
+def mean_gradient(blocks: RDD, layers: Sequence[int], weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean cross-entropy of all rows and its gradient. Tasks add up their blocks; each piece of the
+    gradient is then added up in one task, always in the same order, and only the sum reaches the driver."""
+    shared = blocks.context.broadcast(weights.astype(np.float32))
+    pieces = blocks.getNumPartitions()
+
+    def add_blocks(index: int, found: Iterator) -> Iterator:
+        mats = _affine_layers(shared.value, layers)
+        total, counts = np.zeros(len(shared.value)), np.zeros(2)
+        for x, y in found:
+            if not ((y >= 0) & (y < layers[-1])).all():
+                raise ValueError(f"labels must be between 0 and {layers[-1] - 1}")
+            loss, gradient = block_gradient(mats, x, y)
+            total += gradient
+            counts += loss, len(y)
+        yield -1, (index, counts)
+        yield from ((i, (index, piece)) for i, piece in enumerate(np.array_split(total.astype(np.float32), pieces)))
+
+    summed = blocks.mapPartitionsWithIndex(add_blocks).groupByKey(pieces).mapValues(
+        lambda found: sum(piece.astype(np.float64) for _, piece in sorted(found, key=lambda f: f[0]))).collect()
+    shared.destroy()
+    (loss, rows), *gradient = [piece for _, piece in sorted(summed, key=lambda f: f[0])]
+    if not rows:
+        raise ValueError("no rows to fit on")
+    return loss / rows, np.concatenate(gradient) / rows
+
+
+def descend(gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray, memory: int = 10) -> Iterator[np.ndarray]:
+    """Weights after each L-BFGS iteration, until no step lowers the loss."""
+    loss, slope = gradient(weights)
+    steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=memory)
+    while slope.any():
+        way, shares = -slope, []
+        for s, y in reversed(steps):
+            shares.append(s @ way / (s @ y))
+            way = way - shares[-1] * y
+        if steps:
+            s, y = steps[-1]
+            way *= (s @ y) / (y @ y)
+        for (s, y), share in zip(steps, reversed(shares)):
+            way += (share - y @ way / (s @ y)) * s
+        size, low, high = 1.0 if steps else 1 / np.linalg.norm(slope), 0.0, None
+        for _ in range(20):  # until the loss falls enough and the slope has flattened
+            new_loss, new_slope = gradient(weights + size * way)
+            if not new_loss <= loss + 1e-4 * size * (slope @ way):
+                high = size
+            elif new_slope @ way < 0.9 * (slope @ way):
+                low = size
+            else:
+                break
+            size = 2 * size if high is None else (low + high) / 2
+        else:
+            return
+        steps.append((size * way, new_slope - slope))
+        weights, loss, slope = weights + size * way, new_loss, new_slope
+        yield weights
+
+
+def perceptron(spark: SparkSession, layers: Sequence[int], seed: int, weights: np.ndarray | None = None,
+               features: str = "features_vec", label: str = "label") -> MultilayerPerceptronClassificationModel:
+    """MLlib's perceptron with the given weights, or with the random ones that ``seed`` starts from."""
+    row = spark.createDataFrame([([0.0] * layers[0], 0.0)], f"{features} array<double>, {label} double").coalesce(1)
+    start = None if weights is None else Vectors.dense(weights)
+    return dense_classifier(layers[0], layers[-1], layers[1:-1], 0, seed, features, label, initial_weights=start).fit(with_feature_vector(row, features, features))
+
+
+def fit_perceptron(train: DataFrame, layers: Sequence[int], max_iter: int, seed: int, features: str, label: str,
+                   column: str = "features_vec") -> MultilayerPerceptronClassificationModel:
+    """Fit a perceptron on an array column; the model reads vectors from ``column``."""
+    spark = train.sparkSession
+    weights = perceptron(spark, layers, seed).weights.toArray()
+    blocks = row_blocks(train, features, label)
+    try:
+        for weights in islice(descend(lambda w: mean_gradient(blocks, layers, w), weights), max_iter):
+            pass
+    finally:
+        blocks.unpersist()
+    return perceptron(spark, layers, seed, weights, column, label)
 
 
 def train_dense_classifier(
@@ -64,16 +195,16 @@ def train_dense_classifier(
     max_iter: int = 100, seed: int = 42, features: str = "features", label: str = "label",
 ) -> MultilayerPerceptronClassificationModel:
     """Fit the dense classifier on an array-of-doubles feature column."""
-    data = with_feature_vector(spread_rows(train.select(features, F.col(label).cast("double").alias(label)), features), features)
-    return dense_classifier(n_features, n_classes, hidden, max_iter, seed, label=label).fit(data)
+    return fit_perceptron(train, [n_features, *hidden, n_classes], max_iter, seed, features, label)
 
 
 def train_head(train: DataFrame, n_features: int, n_classes: int, hidden: Sequence[int], max_iter: int, seed: int = 42,
                features: str = "features", label: str = "label") -> PipelineModel:
     """Fit scaling and a perceptron on features that another model computed (an array column)."""
-    data = with_feature_vector(spread_rows(train.select(features, F.col(label).cast("double").alias(label)), features), features)
-    scaler = StandardScaler(withMean=True, withStd=True, inputCol="features_vec", outputCol="scaled")
-    return Pipeline(stages=[scaler, dense_classifier(n_features, n_classes, hidden, max_iter, seed, "scaled", label)]).fit(data)
+    data = with_feature_vector(train.select(features, label), features)
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="features_vec", outputCol="scaled").fit(data)
+    scaled = scaler.transform(data).select(vector_to_array("scaled", "float32").alias("scaled"), label)
+    return PipelineModel(stages=[scaler, fit_perceptron(scaled, [n_features, *hidden, n_classes], max_iter, seed, "scaled", label, "scaled")])
 
 
 def head_predictions(head: PipelineModel, df: DataFrame, features: str = "features") -> DataFrame:
@@ -91,15 +222,7 @@ def mlp_predict_fn(model: MultilayerPerceptronClassificationModel) -> Callable[[
     shared = spark.sparkContext.broadcast(np.asarray(model.weights.toArray(), dtype=np.float64))
 
     def make():
-        weights = shared.value
-        mats, offset = [], 0
-        for n_in, n_out in zip(layers[:-1], layers[1:]):
-            # Each affine layer stores its (out x in) matrix column-major, then its bias.
-            w = weights[offset: offset + n_in * n_out].reshape((n_out, n_in), order="F")
-            offset += n_in * n_out
-            b = weights[offset: offset + n_out]
-            offset += n_out
-            mats.append((w, b))
+        mats = [(w.T, b) for w, b in _affine_layers(shared.value, layers)]
 
         def forward(row: np.ndarray) -> np.ndarray:
             h = row
@@ -164,23 +287,44 @@ def fit_history(
     features: str = "features", label: str = "label",
 ) -> tuple[DataFrame, MultilayerPerceptronClassificationModel]:
     """Train epoch by epoch, each epoch ``iters_per_epoch`` optimizer iterations continuing from the
-    previous weights, and record loss and accuracy on every evaluation split after each epoch."""
-    data = with_feature_vector(spread_rows(train.select(features, F.col(label).cast("double").alias(label)), features), features).cache()
-    scored_input = _tagged_union(evals, (features, label)).cache()
-    spark = train.sparkSession
-    rows, weights, model = [], None, None
+    previous ones, and record loss and accuracy on every evaluation split after each epoch."""
+    spark, layers = train.sparkSession, [n_features, *hidden, n_classes]
+    weights = perceptron(spark, layers, seed).weights.toArray()
+    blocks = row_blocks(train, features, label)
+    splits = {name: blocks if frame is train else row_blocks(frame, features, label) for name, frame in evals.items()}
+    rows = []
     try:
+        run = descend(lambda w: mean_gradient(blocks, layers, w), weights)
         for epoch in range(1, epochs + 1):
-            est = dense_classifier(n_features, n_classes, hidden, iters_per_epoch, seed, label=label, initial_weights=weights)
-            model = est.fit(data)
-            weights = model.weights
-            for r in split_loss_accuracy(mlp_scores(model, scored_input, features), ["split"], label).collect():
-                rows.append((epoch, r["split"], float(r["loss"]), float(r["accuracy"])))
+            for weights in islice(run, iters_per_epoch):
+                pass
+            rows += [(epoch, name, *block_loss_accuracy(split, layers, weights)) for name, split in splits.items()]
     finally:
-        data.unpersist()
-        scored_input.unpersist()
-    hist = spark.createDataFrame(rows, "epoch int, split string, loss double, accuracy double")
-    return hist, model
+        for split in (blocks, *splits.values()):
+            split.unpersist()
+    hist = spark.createDataFrame([r for r in rows if r[3] is not None], "epoch int, split string, loss double, accuracy double")
+    return hist, perceptron(spark, layers, seed, weights, label=label)
+
+
+def block_loss_accuracy(blocks: RDD, layers: Sequence[int], weights: np.ndarray, eps: float = 1e-12) -> tuple[float | None, float | None]:
+    """Mean cross-entropy (of probabilities clipped away from 0) over rows with a known class, and
+    accuracy over rows with a label; null without such rows."""
+    shared = blocks.context.broadcast(weights.astype(np.float32))
+
+    def judge(index: int, found: Iterator) -> Iterator:
+        mats = _affine_layers(shared.value, layers)
+        total = np.zeros(4)
+        for x, y in found:
+            probs = _forward(mats, x)[1]
+            known = (y >= 0) & (y < layers[-1])
+            true = probs[known, y[known].astype(np.int64)].astype(np.float64)
+            total += -np.log(np.maximum(true, eps)).sum(), known.sum(), (probs.argmax(axis=1) == y).sum(), (~np.isnan(y)).sum()
+        yield total
+
+    # Four numbers from each task.
+    loss, known, hits, labelled = sum(blocks.mapPartitionsWithIndex(judge).collect(), np.zeros(4)).tolist()
+    shared.destroy()
+    return loss / known if known else None, hits / labelled if labelled else None
 
 
 # --- tabular classifier -------------------------------------------------------------------------

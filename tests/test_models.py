@@ -230,3 +230,25 @@ def test_head_on_supplied_features_learns_and_ignores_test_labels(spark, tmp_pat
     a, b = (models.train_head_on(spark, str(tmp_path / x), make, 192).toPandas().set_index("image_id").sort_index() for x in "ab")
     assert (a.prediction == b.prediction).all() and (a.label == 9 - b.label).all()
     assert accuracy(a) > majority_share(a) + 0.1
+
+
+def test_gradient_is_the_slope_of_the_loss(spark):
+    rng = np.random.default_rng(1)
+    rows = [(rng.normal(size=6).tolist(), int(label)) for label in rng.integers(0, 3, 1200)]
+    layers = [6, 5, 3]
+    weights = M.perceptron(spark, layers, 1).weights.toArray()
+    blocks = M.row_blocks(spark.createDataFrame(rows, "features array<double>, label int"), "features", "label")
+    slope = M.mean_gradient(blocks, layers, weights)[1]
+    for i in (0, 31, 36, len(weights) - 1):
+        step = np.zeros(len(weights))
+        step[i] = 0.01
+        rise = M.mean_gradient(blocks, layers, weights + step)[0] - M.mean_gradient(blocks, layers, weights - step)[0]
+        assert slope[i] == pytest.approx(rise / 0.02, abs=1e-4)
+
+
+def test_history_agrees_with_the_scores_of_its_model(spark, tensors):
+    splits = {name: tensors.where(F.col("split") == name) for name in ("train", "test")}
+    history, model = M.fit_history(splits["train"], splits, models.N_FEATURES, 10, 2, 2, (20,))
+    for row in history.where("epoch = 2").collect():
+        want = M.split_loss_accuracy(M.mlp_scores(model, splits[row.split]), ["split"]).first()
+        assert (row.loss, row.accuracy) == (pytest.approx(want.loss, abs=1e-4), pytest.approx(want.accuracy))
