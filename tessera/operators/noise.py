@@ -10,9 +10,9 @@ not depend on partitioning or task order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,23 +62,21 @@ def syntactic_edit(tokens: Sequence[str], seed: int, key, level: float, min_edit
     return cur
 
 
-def _semantic_udf(words: list[str], seed: int, level: float, min_edits: int):
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def run(tokens: pd.Series, keys: pd.Series) -> pd.Series:
-        out = [
-            None if t is None else semantic_edit(t, words, seed, int(k), level, min_edits)
-            for t, k in zip(tokens, keys)
-        ]
-        return pd.Series(out, dtype=object)
+#: Texts whose tokens are Python strings at the same time. An Arrow batch holds thousands of texts.
+TEXTS_AT_ONCE = 200
 
-    return run
 
+def _edit_udf(edit: Callable[[list[str], int], list[str] | None]):
+    """``edit(tokens, key)`` of every text with tokens."""
+    kind = pa.list_(pa.string())
 
-def _syntactic_udf(seed: int, level: float, min_edits: int):
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def run(tokens: pd.Series, keys: pd.Series) -> pd.Series:
-        out = [None if t is None else syntactic_edit(t, seed, int(k), level, min_edits) for t, k in zip(tokens, keys)]
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def run(tokens: pa.Array, keys: pa.Array) -> pa.Array:
+        parts = [pa.array([], kind)]
+        for i in range(0, len(tokens), TEXTS_AT_ONCE):
+            texts = zip(tokens.slice(i, TEXTS_AT_ONCE).to_pylist(), keys.slice(i, TEXTS_AT_ONCE).to_pylist())
+            parts.append(pa.array([None if t is None else edit(t, int(k)) for t, k in texts], kind))
+        return pa.concat_arrays(parts)
 
     return run
 
@@ -88,7 +86,8 @@ def semantic_noise(tokens: str | Column, key: str | Column, words: Sequence[str]
     """Noisy token array after semantic edits (replacement words drawn from ``words``)."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens
     k = F.col(key) if isinstance(key, str) else key
-    return _semantic_udf(list(words), seed, level, min_edits)(t, k)
+    words = list(words)
+    return _edit_udf(lambda text, doc: semantic_edit(text, words, seed, doc, level, min_edits))(t, k)
 
 
 def syntactic_noise(tokens: str | Column, key: str | Column, level: float = 0.1, seed: int = 42,
@@ -96,7 +95,7 @@ def syntactic_noise(tokens: str | Column, key: str | Column, level: float = 0.1,
     """Noisy token array after swaps, or null where the text is short enough to keep verbatim."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens
     k = F.col(key) if isinstance(key, str) else key
-    return _syntactic_udf(seed, level, min_edits)(t, k)
+    return _edit_udf(lambda text, doc: syntactic_edit(text, seed, doc, level, min_edits))(t, k)
 
 
 def add_semantic_noise(df: DataFrame, words: Sequence[str], level: float, seed: int, key: str = "doc_id",
