@@ -318,3 +318,9 @@ def test_filed_fingerprints_are_never_broadcast(spark, capsys):
     simhash.near_fingerprints(prints, 2).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_line_variants_are_never_broadcast(spark, docs, capsys):
+    line_dedup.repeated_lines(docs).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [v#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
