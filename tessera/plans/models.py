@@ -77,9 +77,8 @@ def train_dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "train_dense_classifier")
     tensors, model = fit_dense(spark, data_dir, base)
     test = tensors.where(F.col("split") == "test").select("image_id", "label", "features")
-    scored = M.mlp_scores(model, test)
-    return write_parquet(scored.select("image_id", "label", F.col("prediction").cast("int").alias("prediction")),
-                         f"{base}/predictions")
+    scored = M.score_batches(test, M.mlp_predict_fn(model), N_FEATURES, IM.NUM_CLASSES, SCORE_BATCH)
+    return write_parquet(scored.select("image_id", "label", "prediction"), f"{base}/predictions")
 
 
 def image_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
