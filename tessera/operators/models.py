@@ -209,7 +209,10 @@ def train_head(train: DataFrame, n_features: int, n_classes: int, hidden: Sequen
 
 def head_predictions(head: PipelineModel, df: DataFrame, features: str = "features") -> DataFrame:
     """``df`` with the class that a fitted head predicts."""
-    return head.transform(with_feature_vector(df, features)).withColumn("prediction", F.col("prediction").cast("int"))
+    scaler, perceptron = head.stages
+    scaled = scaler.transform(with_feature_vector(df, features)).withColumn("scaled", vector_to_array("scaled"))
+    layers = perceptron.getLayers()
+    return score_batches(scaled, mlp_predict_fn(perceptron), layers[0], layers[-1], features="scaled").drop("features_vec", "scaled", "scores")
 
 
 def mlp_predict_fn(model: MultilayerPerceptronClassificationModel) -> Callable[[], Callable]:

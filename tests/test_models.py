@@ -252,3 +252,12 @@ def test_history_agrees_with_the_scores_of_its_model(spark, tensors):
     for row in history.where("epoch = 2").collect():
         want = M.split_loss_accuracy(M.mlp_scores(model, splits[row.split]), ["split"]).first()
         assert (row.loss, row.accuracy) == (pytest.approx(want.loss, abs=1e-4), pytest.approx(want.accuracy))
+
+
+def test_head_predicts_what_its_saved_stages_predict(spark, tensors):
+    train = tensors.where(F.col("label").between(0, IM.NUM_CLASSES - 1))
+    head = M.train_head(train, models.N_FEATURES, IM.NUM_CLASSES, (16,), 5)
+    got = M.head_predictions(head, tensors)
+    assert got.columns == [*tensors.columns, "prediction"]
+    want = head.transform(M.with_feature_vector(tensors, "features")).select("image_id", F.col("prediction").cast("int"))
+    assert sorted(got.select("image_id", "prediction").collect()) == sorted(want.collect())
