@@ -63,10 +63,20 @@ def assign_batches(df: DataFrame, key: str, batch_size: int, epochs: int = 1, sh
     ).drop("_shuffle", "_i")
 
 
+#: Bytes of different texts in a partition of repeated rows. Parquet stores a repeated text once, as long as a file's
+#: different texts stay below a megabyte; beyond that it writes every copy out.
+REPEATED_BYTES = 1 << 19
+
+
 def replicate_rows(df: DataFrame, order_col: str, times: int) -> DataFrame:
     """Repeat all rows ``times`` times in order: ``copy`` 0..times-1 and ``new_id = copy * n + rank``
-    (rank by ``order_col``), so new ids are dense and copies follow each other."""
-    ranked = row_index(df, [F.col(order_col)], name="_rank")
+    (rank by ``order_col``), so new ids are dense and copies follow each other.
+
+    A row's copies lie side by side, in partitions whose number follows the size of the texts."""
+    texts = [F.coalesce(F.octet_length(F.col(c)), F.lit(0)).cast("long") for c, kind in df.dtypes if kind == "string"]
+    size = df.agg(F.sum(sum(texts, F.lit(0).cast("long")))).first()[0] or 0
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // REPEATED_BYTES))
+    ranked = row_index(df, [F.col(order_col)], name="_rank", partitions=parts)
     n = ranked.count()
     copies = ranked.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
     return copies.withColumn("new_id", F.col("copy").cast("long") * F.lit(n) + F.col("_rank")).drop("_rank")
