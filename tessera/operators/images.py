@@ -14,7 +14,8 @@ def quarantine_reason(height: int = 32, width: int = 32, channels: int = 3, max_
     ``shape`` (declared shape differs), ``length`` (value count differs from the declared shape),
     ``range`` (a missing value or one outside ``0..max_value``)."""
     p = F.col("pixels")
-    out_of_range = F.exists(p, lambda x: x.isNull() | (x < 0) | (x > max_value))
+    # Whole-array functions, which Spark compiles. Without a negative value, a search for -1 gives null only if a value is missing.
+    out_of_range = (F.array_min(p) < 0) | (F.array_max(p) > max_value) | F.array_contains(p, F.lit(-1)).isNull()
     return (
         F.when(p.isNull(), F.lit("null_pixels"))
         .when(

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -28,7 +29,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,24 +57,43 @@ def with_feature_vector(df: DataFrame, features: str = "features", out: str = "f
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-#: Rows that a task multiplies with the weights at once.
-BLOCK_ROWS = 512
+#: Rows that a task multiplies with the weights at once. Smaller blocks take longer for each row.
+BLOCK_ROWS = 1024
+#: Fewest rows, on average, that get a task of their own.
+TASK_ROWS = 512
 
 
 def row_blocks(df: DataFrame, features: str, label: str) -> RDD:
     """Rows as blocks of single-precision features and their labels (NaN if null), kept on the executors' disks.
 
-    Rows are dealt over the cores, at least a block to each, by a hash of their features and in a fixed
+    Rows are dealt over the cores, ``TASK_ROWS`` or more to each, by a hash of their features and in a fixed
     order, so that repeated fits add up in the same order."""
-    parts = min(df.sparkSession.sparkContext.defaultParallelism, max(1, -(-df.count() // BLOCK_ROWS)))
+    parts = min(df.sparkSession.sparkContext.defaultParallelism, max(1, -(-df.count() // TASK_ROWS)))
     rows = df.select(F.col(features).cast("array<float>").alias("x"), F.col(label).cast("double").alias("y"))
     rows = rows.repartition(parts, "x").sortWithinPartitions(F.xxhash64("x"), "y")
 
-    def pack(found: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        while block := list(islice(found, BLOCK_ROWS)):
-            yield np.array([r[0] for r in block], np.float32), np.array([r[1] for r in block], np.float64)
-
-    return rows.rdd.mapPartitions(pack).persist(StorageLevel.DISK_ONLY)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, y = np.zeros((0, 0), np.float32), np.zeros(0)
+        for batch in batches:
+            new_x, new_y = (column.to_numpy(zero_copy_only=False) for column in (batch["x"].flatten(), batch["y"]))
+            if not len(new_y):
+                continue
+            new_x = new_x.reshape(len(new_y), -1)
+            x, y = (np.concatenate([x, new_x]), np.concatenate([y, new_y])) if len(y) else (new_x, new_y)
+            while len(y) >= BLOCK_ROWS:
+                yield block(x[:BLOCK_ROWS], y[:BLOCK_ROWS])
+                x, y = x[BLOCK_ROWS:], y[BLOCK_ROWS:]
+        if len(y):
+            yield block(x, y)
+
+    def block(x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"x": [x.tobytes()], "y": [y.tobytes()]})
+
+    def unpack(row: Row) -> tuple[np.ndarray, np.ndarray]:
+        y = np.frombuffer(row.y)
+        return np.frombuffer(row.x, np.float32).reshape(len(y), -1), y
+
+    return rows.mapInArrow(pack, "x binary, y binary").rdd.map(unpack).persist(StorageLevel.DISK_ONLY)
 
 
 def _affine_layers(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -246,6 +246,14 @@ def test_gradient_is_the_slope_of_the_loss(spark):
         assert slope[i] == pytest.approx(rise / 0.02, abs=1e-4)
 
 
+def test_blocks_are_full_and_hold_every_row(spark):
+    rows = spark.range(40_000).select(F.array(F.col("id").cast("double"), F.lit(0.5)).alias("features"), (F.col("id") % 7).alias("label"))
+    found = M.row_blocks(rows, "features", "label").map(lambda b: (b[0], b[1])).collect()
+    x, y = (np.concatenate([b[i] for b in found]) for i in (0, 1))
+    assert (np.sort(x[:, 0]) == np.arange(40_000)).all() and (x[:, 0] % 7 == y).all()
+    assert max(len(b[1]) for b in found) == M.BLOCK_ROWS == 1024
+
+
 def test_history_agrees_with_the_scores_of_its_model(spark, tensors):
     splits = {name: tensors.where(F.col("split") == name) for name in ("train", "test")}
     history, model = M.fit_history(splits["train"], splits, models.N_FEATURES, 10, 2, 2, (20,))
