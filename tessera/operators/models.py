@@ -235,6 +235,10 @@ def head_predictions(head: PipelineModel, df: DataFrame, features: str = "featur
     return score_batches(scaled, mlp_predict_fn(perceptron), layers[0], layers[-1], features="scaled").drop("features_vec", "scaled", "scores")
 
 
+#: Rows that a prediction multiplies with the weights at once.
+PREDICT_ROWS = 48
+
+
 def mlp_predict_fn(model: MultilayerPerceptronClassificationModel) -> Callable[[], Callable]:
     """A ``predict_batch_udf`` factory reproducing the fitted perceptron in NumPy: affine layers
     with sigmoid between them; the output is the last affine layer (the raw class scores).
@@ -245,21 +249,25 @@ def mlp_predict_fn(model: MultilayerPerceptronClassificationModel) -> Callable[[
     shared = spark.sparkContext.broadcast(np.asarray(model.weights.toArray(), dtype=np.float64))
 
     def make():
-        mats = [(w.T, b) for w, b in _affine_layers(shared.value, layers)]
+        mats = _affine_layers(shared.value, layers)
 
-        def forward(row: np.ndarray) -> np.ndarray:
-            h = row
+        def forward(h: np.ndarray) -> np.ndarray:
             for i, (w, b) in enumerate(mats):
-                h = w @ h + b
+                h = h @ w + b
                 if i < len(mats) - 1:
                     h = 1.0 / (1.0 + np.exp(-h))
             return h
 
         def predict(x: np.ndarray) -> np.ndarray:
-            # One matrix-vector product chain per row: a matrix-matrix product would sum in an
-            # order that depends on the batch size, and scores must not.
-            x = x.astype(np.float64)
-            return np.stack([forward(row) for row in x]) if len(x) else np.zeros((0, layers[-1]))
+            # Always as many rows at once, filled up with zeros: the order in which a product sums
+            # depends on its shape, and scores must not depend on the batch size.
+            scores = np.zeros((len(x), layers[-1]))
+            for at in range(0, len(x), PREDICT_ROWS):
+                rows = np.zeros((PREDICT_ROWS, layers[0]))
+                some = x[at : at + PREDICT_ROWS]
+                rows[: len(some)] = some
+                scores[at : at + PREDICT_ROWS] = forward(rows)[: len(some)]
+            return scores
 
         return predict
 

@@ -254,6 +254,15 @@ def test_blocks_are_full_and_hold_every_row(spark):
     assert max(len(b[1]) for b in found) == M.BLOCK_ROWS == 1024
 
 
+def test_scores_ignore_the_place_in_a_batch(spark):
+    model = M.perceptron(spark, [96, 40, 10], 1)
+    x = np.random.default_rng(1).normal(size=(200, 96))
+    predict = M.mlp_predict_fn(model)()
+    whole = predict(x)
+    assert (predict(x[::-1])[::-1] == whole).all()
+    assert all((predict(x[i : i + 1])[0] == whole[i]).all() for i in range(0, 200, 17))
+
+
 def test_history_agrees_with_the_scores_of_its_model(spark, tensors):
     splits = {name: tensors.where(F.col("split") == name) for name in ("train", "test")}
     history, model = M.fit_history(splits["train"], splits, models.N_FEATURES, 10, 2, 2, (20,))
